@@ -42,7 +42,7 @@ def go_term_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Trimmed, non-empty GO terms of an accession, in listed order.
-GO_TERMS_SQL_EXPR = "list_filter(list_transform(string_split(go, ';'), x -> trim(x)), x -> x <> '')"
+GO_TERMS_SQL_EXPR = "list_filter(list_transform(string_split(go, ';'), lambda x: trim(x)), lambda x: x <> '')"
 
 GO_TERM_MAP_SQL = f"""
 SELECT uniref90 AS sseqid, t.go FROM (
