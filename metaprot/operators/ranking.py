@@ -73,7 +73,7 @@ def ordered_positions(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
     ]
     if sum_col:
-        offset_cols.append(F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s_before"))
+        offset_cols.append(F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"))
     offsets = stats.select(*offset_cols)
 
     joined = tagged.join(F.broadcast(offsets), [*group_cols, _PART])
