@@ -77,9 +77,10 @@ def sample_abundance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run_folder(spark, "abundance-stream")
     hits_path = f"{tables_dir.rstrip('/')}/sample_hits.parquet"
     schema = spark.read.parquet(hits_path).schema
+    # A glob, so the stream source accepts a table stored as one file or as a folder of files.
     query = start_abundance_stream(
         spark,
-        hits_path,
+        hits_path + "*",
         schema,
         read_table(spark, tables_dir, "sample_files"),
         f"{out}/abundance",
