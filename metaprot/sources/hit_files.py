@@ -29,12 +29,17 @@ _FIELDS = "_fields"
 _REASON = "reason"
 
 
-def _field(i: int) -> Column:
-    return F.element_at(F.col(_FIELDS), i + 1)
+def _raw(i: int) -> str:
+    return f"_raw{i}"
 
 
-def _parsed(i: int, dtype: T.DataType) -> Column:
-    raw = _field(i)
+def _val(i: int) -> str:
+    return f"_val{i}"
+
+
+def _parse(i: int, dtype: T.DataType) -> Column:
+    """Field ``i`` parsed to ``dtype``, or NULL when its text is not a valid value."""
+    raw = F.col(_raw(i))
     if isinstance(dtype, T.StringType):
         return raw
     pattern = INTEGER_PATTERN if isinstance(dtype, (T.ShortType, T.IntegerType)) else DECIMAL_PATTERN
@@ -48,13 +53,12 @@ def _parsed(i: int, dtype: T.DataType) -> Column:
 def _fault(i: int, dtype: T.DataType) -> Column:
     """The reason field ``i`` is unusable, or NULL when it parses."""
     name = HIT_FIELDS[i][0]
-    raw = _field(i)
+    raw = F.col(_raw(i))
+    empty = F.when(raw == F.lit(""), F.lit(f"empty {name}"))
     if isinstance(dtype, T.StringType):
-        return F.when(raw == F.lit(""), F.lit(f"empty {name}"))
-    return (
-        F.when(raw == F.lit(""), F.lit(f"empty {name}"))
-        .when(F.lower(raw).isin(*NOT_A_NUMBER), F.concat(F.lit(f"{name} is "), raw))
-        .when(_parsed(i, dtype).isNull(), F.concat(F.lit(f"bad {name}: "), raw))
+        return empty
+    return empty.when(F.lower(raw).isin(*NOT_A_NUMBER), F.concat(F.lit(f"{name} is "), raw)).when(
+        F.col(_val(i)).isNull(), F.concat(F.lit(f"bad {name}: "), raw)
     )
 
 
@@ -62,27 +66,36 @@ def classify_hit_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(file_path, line_no, line)`` rows into hit columns plus ``reason``.
 
     ``reason`` is NULL for a valid line; otherwise it names the first fault found.
-    Adds ``sample_id`` from the path.
+    Adds ``sample_id`` from the path. Each field is split out and parsed once, in its
+    own projection, and the checks read those columns.
     """
     clean = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
         F.col("line")
     )
-    staged = lines.withColumn("_clean", clean).withColumn(_FIELDS, F.split(F.col("_clean"), "\t", -1))
-    n_fields = F.size(F.col(_FIELDS))
-    field_faults = [_fault(i, dtype) for i, (_, dtype) in enumerate(HIT_FIELDS)]
+    split = lines.select("file_path", "line_no", "line", clean.alias("_clean")).withColumn(
+        _FIELDS, F.split(F.col("_clean"), "\t", -1)
+    )
+    raw = split.select(
+        "file_path",
+        "line_no",
+        "line",
+        "_clean",
+        F.size(_FIELDS).alias("_n"),
+        *[F.try_element_at(F.col(_FIELDS), F.lit(i + 1)).alias(_raw(i)) for i in range(len(HIT_FIELDS))],
+    )
+    parsed = raw.select("*", *[_parse(i, dtype).alias(_val(i)) for i, (_, dtype) in enumerate(HIT_FIELDS)])
     reason = (
         F.when(F.col("_clean") == F.lit(""), F.lit("empty line"))
-        .when(_field(0) == F.lit("qseqid"), F.lit("header line"))
-        .when(n_fields != F.lit(len(HIT_FIELDS)), F.concat(F.lit("expected 12 fields, found "), n_fields.cast("string")))
-        .otherwise(F.coalesce(*field_faults))
+        .when(F.col(_raw(0)) == F.lit("qseqid"), F.lit("header line"))
+        .when(F.col("_n") != F.lit(len(HIT_FIELDS)), F.concat(F.lit("expected 12 fields, found "), F.col("_n").cast("string")))
+        .otherwise(F.coalesce(*[_fault(i, dtype) for i, (_, dtype) in enumerate(HIT_FIELDS)]))
     )
-    typed = [_parsed(i, dtype).alias(name) for i, (name, dtype) in enumerate(HIT_FIELDS)]
-    return staged.select(
+    return parsed.select(
         "file_path",
         "line_no",
         "line",
         sample_id_from_path("file_path").alias("sample_id"),
-        *typed,
+        *[F.col(_val(i)).alias(name) for i, (name, _) in enumerate(HIT_FIELDS)],
         reason.alias(_REASON),
     )
 
