@@ -100,3 +100,18 @@ ISOLATE_ABUNDANCE_SCHEMA = T.StructType(
 )
 
 EVIDENCE_TYPES = ("assembled", "reads")
+
+# Stored tables that are read back: partition columns are declared as strings.
+STAGED_HIT_SCHEMA = T.StructType(
+    [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())]
+    + list(HIT_SCHEMA.fields)
+    + [T.StructField("mapped", T.BooleanType()), T.StructField("sample_id", T.StringType())]
+)
+WEIGHTED_HIT_SCHEMA = T.StructType(
+    list(HIT_SCHEMA.fields)
+    + [
+        T.StructField("perc", T.FloatType()),
+        T.StructField("proportion", T.DoubleType()),
+        T.StructField("sample_id", T.StringType()),
+    ]
+)
