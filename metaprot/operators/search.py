@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaprot.functions.columns import go_term_list
-from metaprot.operators.annotation import accession_terms
+from metaprot.operators.annotation import accession_terms, distinct_cluster_terms
+from metaprot.operators.ranking import ordered_positions
 
 
 def accessions_with_term(id_mapping: DataFrame, go: str) -> DataFrame:
@@ -63,11 +64,9 @@ def search_by_uniref50(abundance: DataFrame, id_mapping: DataFrame, uniref50: st
 def encode_mapping_keys(id_mapping: DataFrame, abundance: DataFrame):
     """Integer-keyed forms of the mapping and the abundance for compact joins.
 
-    Returns ``(keys, keyed_mapping, keyed_abundance)``; ``keys`` has ``kind, value, key_id``
-    with dense 0-based ranks per kind in binary string order.
+    Returns ``(keys, keyed_mapping, keyed_abundance, cluster_keys)``; ``keys`` has
+    ``kind, value, key_id`` with dense 0-based ranks per kind in binary string order.
     """
-    from metaprot.operators.ranking import ordered_positions
-
     accessions = id_mapping.select(F.lit("accession").alias("kind"), F.col("uniprotkb_ac").alias("value"))
     clusters = id_mapping.select(F.lit("cluster").alias("kind"), F.col("uniref90").alias("value")).unionByName(
         abundance.select(F.lit("cluster").alias("kind"), F.col("sseqid").alias("value"))
@@ -95,9 +94,12 @@ def encode_mapping_keys(id_mapping: DataFrame, abundance: DataFrame):
 def search_by_go_keyed(
     keyed_abundance: DataFrame, keyed_mapping: DataFrame, cluster_keys: DataFrame, go: str
 ) -> DataFrame:
-    """GO search on integer keys: an abundance row repeats once per matching accession."""
-    matching = keyed_mapping.where(F.array_contains("go_terms", go)).select("accession_key")
-    accessions = keyed_mapping.join(matching, "accession_key", "left_semi").select("cluster_key")
+    """GO search on integer keys: an abundance row repeats once per matching accession.
+
+    The keyed mapping has one row per accession, so filtering it on the term selects each
+    matching accession once, however often the term is listed.
+    """
+    accessions = keyed_mapping.where(F.array_contains("go_terms", go)).select("cluster_key")
     hits = keyed_abundance.join(accessions, "cluster_key")
     return hits.join(cluster_keys, "cluster_key").select(
         "sample_id", "sseqid", "count_proteins", "sum_proportion"
@@ -116,18 +118,16 @@ def search_batch(
     wanted = requests.select("request_id", "go", "taxon")
     terms = accession_terms(id_mapping).join(wanted.select("go").distinct(), "go", "left_semi")
     candidates = terms.join(wanted, "go").select("request_id", "taxon", "uniref90", "ncbi_taxon")
-    any_taxon = candidates.where(F.col("taxon").isNull())
+    # One left join on the raw lineage rows: a request without a taxon keeps every
+    # candidate; one with a taxon keeps candidates whose lineage contains it. Repeats
+    # from the join collapse in the distinct below.
     lineage = lineage_rows.select(
-        F.col("taxid").alias("ncbi_taxon"), F.col("lineage_taxid").alias("taxon")
-    ).distinct()
-    in_taxon = candidates.where(F.col("taxon").isNotNull()).join(
-        lineage, ["ncbi_taxon", "taxon"], "left_semi"
-    )
-    clusters = (
-        any_taxon.unionByName(in_taxon)
-        .select("request_id", F.col("uniref90").alias("sseqid"))
-        .distinct()
+        F.col("taxid").alias("ncbi_taxon"), F.col("lineage_taxid").alias("taxon"), F.lit(True).alias("_in_taxon")
     )
+    matched = candidates.join(lineage, ["ncbi_taxon", "taxon"], "left").where(
+        F.col("taxon").isNull() | F.col("_in_taxon")
+    )
+    clusters = matched.select("request_id", F.col("uniref90").alias("sseqid")).distinct()
     return clusters.join(abundance, "sseqid").select(
         "request_id", "sample_id", "sseqid", "count_proteins", "sum_proportion"
     )
@@ -135,9 +135,26 @@ def search_batch(
 
 def sample_go_profile(abundance: DataFrame, id_mapping: DataFrame) -> DataFrame:
     """Per sample and term: carrying clusters present and their summed weight, each cluster once."""
-    from metaprot.operators.annotation import distinct_cluster_terms
-
     joined = abundance.join(distinct_cluster_terms(id_mapping), "sseqid")
     return joined.groupBy("sample_id", "go").agg(
         F.count(F.lit(1)).alias("n_clusters"), F.sum("sum_proportion").alias("sum_proportion")
     )
+
+
+def sample_taxon_profile(abundance: DataFrame, id_mapping: DataFrame, lineage_rows: DataFrame) -> DataFrame:
+    """Per sample and lineage taxon: clusters with an accession in the taxon or below, and their weight.
+
+    Each cluster counts once per taxon, however many of its accessions lie below it. The
+    join of accessions to lineage rows grows with lineage depth (a few dozen levels), and
+    the distinct (cluster, taxon) pairs are formed before meeting the abundance table.
+    """
+    lineage = lineage_rows.select(F.col("taxid").alias("ncbi_taxon"), F.col("lineage_taxid").alias("taxon"))
+    cluster_taxa = (
+        id_mapping.select(F.col("uniref90").alias("sseqid"), "ncbi_taxon")
+        .join(lineage, "ncbi_taxon")
+        .select("sseqid", "taxon")
+        .distinct()
+    )
+    return abundance.join(cluster_taxa, "sseqid").groupBy("sample_id", "taxon").agg(
+        F.count(F.lit(1)).alias("n_clusters"), F.sum("sum_proportion").alias("sum_proportion")
+    )

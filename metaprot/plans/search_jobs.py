@@ -15,6 +15,7 @@ from metaprot.operators.annotation import explode_go_terms, prepare_mapping, tax
 from metaprot.operators.search import (
     encode_mapping_keys,
     sample_go_profile as go_profile,
+    sample_taxon_profile as taxon_profile,
     search_batch,
     search_by_go as go_search,
     search_by_go_and_taxon,
@@ -250,3 +251,23 @@ SELECT a.sample_id, ct.go, CAST(count(*) AS BIGINT) AS n_clusters, sum(a.sum_pro
 FROM ({SAMPLE_ABUNDANCE_SQL}) a JOIN ct ON ct.sseqid = a.sseqid
 GROUP BY a.sample_id, ct.go
 """
+
+
+def sample_taxon_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample and taxon: clusters with an accession in the taxon or below, and their weight."""
+    return taxon_profile(
+        sample_abundance_build(spark, tables_dir),
+        read_table(spark, tables_dir, "id_mapping"),
+        read_table(spark, tables_dir, "taxon_lineage"),
+    )
+
+
+SAMPLE_TAXON_PROFILE_SQL = f"""
+WITH ct AS (
+  SELECT DISTINCT m.uniref90 AS sseqid, l.lineage_taxid AS taxon
+  FROM id_mapping m JOIN taxon_lineage l ON l.taxid = m.ncbi_taxon
+)
+SELECT a.sample_id, ct.taxon, CAST(count(*) AS BIGINT) AS n_clusters, sum(a.sum_proportion) AS sum_proportion
+FROM ({SAMPLE_ABUNDANCE_SQL}) a JOIN ct ON ct.sseqid = a.sseqid
+GROUP BY a.sample_id, ct.taxon
+"""

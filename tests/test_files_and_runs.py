@@ -194,3 +194,54 @@ def test_isolate_pipeline_stores_tables(spark, sf001, scratch_dir):
     cols = ["type", "isolate", "sseqid", "sum_proportion"]
     assert_same_rows(rows_of(stored.toPandas(), cols), rows_of(isolate_abundance_build(spark, sf001).toPandas(), cols))
     assert os.path.isdir(paths["go_matrix_assembled"])
+
+
+@pytest.mark.parametrize("bad", [-1, 100.5, float("nan"), True, "90"])
+def test_min_percent_is_validated(spark, odd, bad):
+    with pytest.raises(ValueError):
+        sj.kept_hits_at(spark, odd, bad)
+
+
+def test_kept_hits_monotone_in_threshold(spark, sf001):
+    counts = [sj.kept_hits_at(spark, sf001, p).count() for p in (0, 50, 90, 100)]
+    assert counts == sorted(counts, reverse=True)
+    best = sj.best_hit_scores(spark, sf001).where("top_score IS NOT NULL")
+    kept100 = sj.kept_hits_at(spark, sf001, 100).select("sample_id", "qseqid").distinct()
+    assert best.join(kept100, ["sample_id", "qseqid"], "left_anti").count() == 0
+
+
+def test_isolate_hit_files_round_trip(spark, odd, scratch_dir):
+    from metaprot.sources.isolate_hits import (
+        read_assembled_hits,
+        read_read_hits,
+        typed_assembled_hits,
+        typed_read_hits,
+    )
+
+    for name, cols, folder in [
+        ("assembled_hits", ["qseqid", "sseqid", "evalue", "bitscore"], "blastp"),
+        ("read_hits", ["qseqid", "qstrand", "sseqid", "evalue", "bitscore"], "blastx"),
+    ]:
+        os.makedirs(os.path.join(scratch_dir, folder))
+        pdf = read_table(spark, odd, name).toPandas()
+        for file_name, g in pdf.groupby("file_name"):
+            g[cols].to_csv(os.path.join(scratch_dir, folder, file_name), sep="\t", index=False, float_format="%.17g")
+    got_a = typed_assembled_hits(read_assembled_hits(spark, os.path.join(scratch_dir, "blastp")))
+    got_r = typed_read_hits(read_read_hits(spark, os.path.join(scratch_dir, "blastx")))
+    want_a = typed_assembled_hits(read_table(spark, odd, "assembled_hits"))
+    want_r = typed_read_hits(read_table(spark, odd, "read_hits"))
+    for got, want in ((got_a, want_a), (got_r, want_r)):
+        cols = want.columns
+        assert_same_rows(rows_of(got.toPandas(), cols), rows_of(want.toPandas(), cols))
+
+
+def test_export_tsv_with_header(spark, sf001, scratch_dir):
+    from metaprot.plans.search_jobs import search_service_batch
+    from metaprot.sources.sinks import export_result
+
+    result = search_service_batch(spark, sf001)
+    out = os.path.join(scratch_dir, "answers")
+    export_result(result, out, "tsv")
+    back = spark.read.option("header", True).option("sep", "\t").schema(result.schema).csv(out)
+    cols = result.columns
+    assert_same_rows(rows_of(back.toPandas(), cols), rows_of(result.toPandas(), cols))

@@ -66,3 +66,17 @@ def test_sampled_weights_size_and_repeatability(spark, sf001):
     for t, n in counts.items():
         assert abs(got.get(t, 0) - 0.3 * n) <= 4 * math.sqrt(0.21 * n) + 1
     assert s1.join(a, ["type", "isolate", "sseqid", "sum_proportion"], "left_anti").count() == 0
+
+
+def test_wide_export_round_trips_to_cells(spark, sf001):
+    from metaprot.operators.matrix import matrix_cells, pivot_wide
+
+    cells = ij.go_matrix(spark, sf001).where("type = 'assembled'").select("isolate", "go", "value")
+    wide = pivot_wide(cells)
+    assert wide.columns[0] == "isolate" and wide.columns[1:] == sorted(wide.columns[1:])
+    isolates = [r["isolate"] for r in wide.collect()]
+    assert isolates == sorted(isolates)
+    back = matrix_cells(wide)
+    assert sorted(rows_of(back.toPandas(), ["isolate", "go", "value"]), key=str) == sorted(
+        rows_of(cells.toPandas(), ["isolate", "go", "value"]), key=str
+    )

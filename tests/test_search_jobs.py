@@ -20,6 +20,7 @@ CASES = [
     (sj.mapping_keys, sj.MAPPING_KEYS_SQL),
     (sj.search_service_batch, sj.SEARCH_SERVICE_BATCH_SQL),
     (sj.sample_go_profile, sj.SAMPLE_GO_PROFILE_SQL),
+    (sj.sample_taxon_profile, sj.SAMPLE_TAXON_PROFILE_SQL),
 ]
 
 
@@ -81,3 +82,15 @@ def test_worked_example_search(worked_example):
     assert search_by_go_and_taxon(sample, mapping, lineage, "GO:2", 20).count() == 0
     # A substring of a term never matches.
     assert search_by_go(sample, mapping, "GO:").count() == 0
+
+
+def test_parameterised_sql_search_matches_dataframe_search(spark, sf001):
+    from metaprot.plans.views import go_taxon_search_sql, register_views
+    from tests.conftest import assert_same_rows, rows_of
+
+    register_views(spark, sf001)
+    row = spark.table("search_requests").where("taxon IS NOT NULL").orderBy("request_id").first()
+    via_sql = go_taxon_search_sql(spark, row["go"], row["taxon"])
+    via_frames = sj.search_by_go_taxon(spark, sf001, row["go"], row["taxon"])
+    cols = via_frames.columns
+    assert_same_rows(rows_of(via_sql.toPandas(), cols), rows_of(via_frames.toPandas(), cols))
