@@ -37,37 +37,45 @@ def _val(i: int) -> str:
     return f"_val{i}"
 
 
-def _parse(i: int, dtype: T.DataType) -> Column:
-    """Field ``i`` parsed to ``dtype``, or NULL when its text is not a valid value."""
-    raw = F.col(_raw(i))
-    if isinstance(dtype, T.StringType):
-        return raw
-    pattern = INTEGER_PATTERN if isinstance(dtype, (T.ShortType, T.IntegerType)) else DECIMAL_PATTERN
-    value = raw.try_cast(dtype)
-    ok = raw.rlike(pattern) & value.isNotNull()
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        ok = ok & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(ok, value)
+def _line_pattern() -> str:
+    """One pattern for a whole valid line: every field's syntax, tab separated."""
+    body = {"str": r"[^\t]+", "int": INTEGER_PATTERN[1:-1], "dec": DECIMAL_PATTERN[1:-1]}
+    parts = []
+    for _, dtype in HIT_FIELDS:
+        if isinstance(dtype, T.StringType):
+            parts.append(body["str"])
+        elif isinstance(dtype, (T.ShortType, T.IntegerType)):
+            parts.append(body["int"])
+        else:
+            parts.append(body["dec"])
+    return "^" + r"\t".join(f"(?:{p})" for p in parts) + "$"
+
+
+LINE_PATTERN = _line_pattern()
 
 
-def _fault(i: int, dtype: T.DataType) -> Column:
-    """The reason field ``i`` is unusable, or NULL when it parses."""
-    name = HIT_FIELDS[i][0]
+def _typed(i: int, dtype: T.DataType) -> Column:
     raw = F.col(_raw(i))
-    empty = F.when(raw == F.lit(""), F.lit(f"empty {name}"))
+    return raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)
+
+
+def _in_range(i: int, dtype: T.DataType) -> Column:
+    value = F.col(_val(i))
     if isinstance(dtype, T.StringType):
-        return empty
-    return empty.when(F.lower(raw).isin(*NOT_A_NUMBER), F.concat(F.lit(f"{name} is "), raw)).when(
-        F.col(_val(i)).isNull(), F.concat(F.lit(f"bad {name}: "), raw)
-    )
+        return F.lit(True)
+    ok = value.isNotNull()
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        ok = ok & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return ok
 
 
 def classify_hit_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``(file_path, line_no, line)`` rows into hit columns plus ``reason``.
+    """Parse ``(file_path, line_no, line)`` rows into hit columns plus ``valid``.
 
-    ``reason`` is NULL for a valid line; otherwise it names the first fault found.
-    Adds ``sample_id`` from the path. Each field is split out and parsed once, in its
-    own projection, and the checks read those columns.
+    A line is valid when, after removing one trailing carriage return, it matches the
+    whole-line pattern (12 tab-separated fields of the right syntax) and every number
+    fits its type. One pattern test and one cast per field keep the per-line cost low.
+    The raw fields are kept (``_raw0`` ...) for ``quarantined_lines``.
     """
     clean = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
         F.col("line")
@@ -81,37 +89,53 @@ def classify_hit_lines(lines: DataFrame) -> DataFrame:
         "line",
         "_clean",
         F.size(_FIELDS).alias("_n"),
+        F.col("_clean").rlike(LINE_PATTERN).alias("_syntax_ok"),
         *[F.try_element_at(F.col(_FIELDS), F.lit(i + 1)).alias(_raw(i)) for i in range(len(HIT_FIELDS))],
     )
-    parsed = raw.select("*", *[_parse(i, dtype).alias(_val(i)) for i, (_, dtype) in enumerate(HIT_FIELDS)])
-    reason = (
+    typed = raw.select("*", *[_typed(i, dtype).alias(_val(i)) for i, (_, dtype) in enumerate(HIT_FIELDS)])
+    valid = F.col("_syntax_ok")
+    for i, (_, dtype) in enumerate(HIT_FIELDS):
+        valid = valid & _in_range(i, dtype)
+    return typed.select(
+        "*",
+        sample_id_from_path("file_path").alias("sample_id"),
+        *[F.col(_val(i)).alias(name) for i, (name, _) in enumerate(HIT_FIELDS)],
+        valid.alias("valid"),
+    )
+
+
+def rejection_reason() -> Column:
+    """The first fault of an invalid classified line, as short text."""
+    field_faults = []
+    for i, (name, dtype) in enumerate(HIT_FIELDS):
+        raw = F.col(_raw(i))
+        fault = F.when(raw == F.lit(""), F.lit(f"empty {name}"))
+        if not isinstance(dtype, T.StringType):
+            pattern = INTEGER_PATTERN if isinstance(dtype, (T.ShortType, T.IntegerType)) else DECIMAL_PATTERN
+            fault = (
+                fault.when(F.lower(raw).isin(*NOT_A_NUMBER), F.concat(F.lit(f"{name} is "), raw))
+                .when(~raw.rlike(pattern), F.concat(F.lit(f"bad {name}: "), raw))
+                .when(~_in_range(i, dtype), F.concat(F.lit(f"{name} out of range: "), raw))
+            )
+        field_faults.append(fault)
+    return (
         F.when(F.col("_clean") == F.lit(""), F.lit("empty line"))
         .when(F.col(_raw(0)) == F.lit("qseqid"), F.lit("header line"))
         .when(F.col("_n") != F.lit(len(HIT_FIELDS)), F.concat(F.lit("expected 12 fields, found "), F.col("_n").cast("string")))
-        .otherwise(F.coalesce(*[_fault(i, dtype) for i, (_, dtype) in enumerate(HIT_FIELDS)]))
-    )
-    return parsed.select(
-        "file_path",
-        "line_no",
-        "line",
-        sample_id_from_path("file_path").alias("sample_id"),
-        *[F.col(_val(i)).alias(name) for i, (name, _) in enumerate(HIT_FIELDS)],
-        reason.alias(_REASON),
+        .otherwise(F.coalesce(*field_faults, F.lit("bad field")))
     )
 
 
 def staged_hits(classified: DataFrame) -> DataFrame:
     """Valid lines as typed hits with ``mapped`` (false exactly when ``length = -1``)."""
-    return classified.where(F.col(_REASON).isNull()).select(
+    return classified.where(F.col("valid")).select(
         "file_path", "line_no", "sample_id", *HIT_COLUMNS, is_mapped("length").alias("mapped")
     )
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Invalid lines exactly as stored, with the reason they were rejected."""
-    return classified.where(F.col(_REASON).isNotNull()).select(
-        "file_path", "line_no", "line", _REASON
-    )
+    return classified.where(~F.col("valid")).select("file_path", "line_no", "line", rejection_reason().alias(_REASON))
 
 
 def ingest_hit_lines(lines: DataFrame, sample_files: DataFrame) -> tuple[DataFrame, DataFrame]:
