@@ -28,11 +28,19 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def write_isolate_summary(inputs: IsolateInputs, out_dir: str, fmt: str = "tsv") -> list[tuple[str, str]]:
     """Write the six distributions (three levels x two types) and the two wide GO matrices.
 
-    Returns ``(output name, path)`` pairs. Distributions are written in rank order; matrices
+    The isolate abundance is computed once and kept for the run, since all eight outputs
+    branch from it. Returns ``(output name, path)`` pairs. Distributions are written in rank order; matrices
     one row per isolate sorted by isolate, one column per dominant term.
     """
     root = out_dir.rstrip("/")
     written = []
+    abundance = inputs.abundance().persist()
+
+    class Shared(type(inputs)):
+        def abundance(self) -> DataFrame:
+            return abundance
+
+    inputs = Shared(inputs.spark, inputs.tables_dir)
     dists = {
         "cluster": inputs.cluster_distribution(),
         "go": inputs.go_distribution(),
@@ -54,6 +62,7 @@ def write_isolate_summary(inputs: IsolateInputs, out_dir: str, fmt: str = "tsv")
         export_result(pivot_wide(cells), path, fmt)
         written.append((name, path))
     matrix.unpersist()
+    abundance.unpersist()
     return written
 
 
