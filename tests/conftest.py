@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and helpers to compare with a SQL oracle."""
+"""Shared fixtures: one local Spark session and helpers to compare jobs with SQL statements of their results."""
 
 from __future__ import annotations
 
