@@ -57,7 +57,10 @@ def ordered_positions(
     tagged = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(
         _ID, F.monotonically_increasing_id()
     )
-    tagged = tagged.checkpoint(eager=True)
+    # Keep the sorted slices while the checkpoint is written, so they are computed once.
+    cached = tagged.persist()
+    tagged = cached.checkpoint(eager=True)
+    cached.unpersist()
 
     aggs = [F.min(_ID).alias("_first"), F.count(F.lit(1)).alias("_n")]
     if sum_col:
