@@ -141,6 +141,33 @@ FROM ({HIT_LINES_CLASSIFIED_SQL}) x
 WHERE valid
 """
 
+
+def _sql_fault(i: int, kind: str) -> str:
+    name = HIT_COLUMNS[i]
+    f = f"f[{i + 1}]"
+    if kind == "str":
+        return f"CASE WHEN {f} = '' THEN 'empty {name}' END"
+    pattern = _INT if kind in ("short", "int") else _DEC
+    t = {"short": "SMALLINT", "int": "INTEGER", "float": "REAL", "double": "DOUBLE"}[kind]
+    finite = f" AND isfinite(TRY_CAST({f} AS {t}))" if kind in ("float", "double") else ""
+    return (
+        f"CASE WHEN {f} = '' THEN 'empty {name}'"
+        f" WHEN lower({f}) IN ('nan', 'na') THEN '{name} is ' || {f}"
+        f" WHEN NOT regexp_full_match({f}, '{pattern}') THEN 'bad {name}: ' || {f}"
+        f" WHEN NOT (TRY_CAST({f} AS {t}) IS NOT NULL{finite}) THEN '{name} out of range: ' || {f} END"
+    )
+
+
+HIT_LINE_QUARANTINE_SQL = f"""
+SELECT file_path, line_no, line,
+       CASE WHEN clean = '' THEN 'empty line'
+            WHEN f[1] = 'qseqid' THEN 'header line'
+            WHEN len(f) <> 12 THEN 'expected 12 fields, found ' || CAST(len(f) AS VARCHAR)
+            ELSE coalesce({', '.join(_sql_fault(i, k) for i, k in enumerate(_KINDS))}, 'bad field') END AS reason
+FROM ({HIT_LINES_CLASSIFIED_SQL}) x
+WHERE NOT valid
+"""
+
 HIT_LINE_QUARANTINE_KEYS_SQL = f"""
 SELECT file_path, line_no, line FROM ({HIT_LINES_CLASSIFIED_SQL}) x WHERE NOT valid
 """

@@ -10,6 +10,7 @@ from tests.conftest import compare_with_sql
 CASES = [
     (sj.sample_abundance_build, sj.SAMPLE_ABUNDANCE_SQL),
     (sj.sample_hits_ingest, sj.SAMPLE_HITS_INGEST_SQL),
+    (sj.hit_line_quarantine, sj.HIT_LINE_QUARANTINE_SQL),
     (sj.mapping_rate_per_sample, sj.MAPPING_RATE_PER_SAMPLE_SQL),
     (sj.best_hit_scores, sj.BEST_HIT_SCORES_SQL),
     (sj.hit_relative_scores, sj.HIT_RELATIVE_SCORES_SQL),
