@@ -110,7 +110,9 @@ def pivot_wide(cells: DataFrame, row_col: str = "isolate", key: str = "go") -> D
     """One row per ``row_col`` sorted, one column per key (sorted), for export only.
 
     The key list is taken from the cells and passed to ``pivot`` explicitly, so Spark
-    does not need its own distinct pass and columns come out in a stable order.
+    does not need its own distinct pass and columns come out in a stable order. The keys
+    are the matrix columns (dominant GO terms, a subset of the GO vocabulary), so the list
+    brought to the driver is bounded.
     """
     keys = sorted(r[0] for r in cells.select(key).distinct().collect())
     return cells.groupBy(row_col).pivot(key, keys).agg(F.first("value")).orderBy(row_col)
