@@ -43,7 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder used to cut lineage and keep job state.
 
     It is the session's checkpoint folder: ``SparkContext.getCheckpointDir()`` when set,
-    else the ``spark.checkpoint.dir`` setting, which is then installed on the context.
+    else the ``spark.checkpoint.dir`` setting, else a folder inside the warehouse location,
+    which every executor can reach as well; the choice is installed on the context.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,8 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
