@@ -88,7 +88,10 @@ def gather_prefixes(batches: Iterator) -> Iterator:
         at, key = np.array(owners, np.int64).T
         documents = pa.StructArray.from_arrays([pa.array(at[doc]), pa.array(key[doc])], ["at", "row_key"])
         lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(prefix)].astype(np.int32)), documents)
-        return pa.RecordBatch.from_arrays([pa.array(prefix[starts].view(np.int64)), lists], ["prefix", "owners"])
+        by_doc = np.argsort(doc[starts], kind="stable")  # neighbours alike: the shuffle compresses them
+        return pa.RecordBatch.from_arrays(
+            [pa.array(prefix[starts[by_doc]].view(np.int64)), lists.take(pa.array(by_doc))], ["prefix", "owners"]
+        )
 
     for batch in batches:
         for at, key, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -136,6 +139,7 @@ def gather_windows(batches: Iterator) -> Iterator:
         begins = np.r_[True, (np.diff(place[runs]) != 1) | (np.diff(doc[runs]) != 0)][: len(runs)]
         first, last = runs[begins], runs[np.r_[begins[1:], True][: len(runs)]]
         heads = np.flatnonzero(opens)
+        heads = heads[np.lexsort((place[heads], doc[heads]))]  # neighbours alike: the shuffle compresses them
         rows = np.r_[heads, first]
         columns = [label[rows].view(np.int64), prefix[rows].view(np.int64), np.arange(len(rows)) >= len(heads),
                    at[doc[rows]], key[doc[rows]], place[rows], place[np.r_[heads, last]]]
@@ -202,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     windows = texts.join(shared, keys, "left").select(*keys, "text", "prefixes").mapInArrow(
         gather_windows,
         "label long, prefix long, later boolean, at long, row_key long, first long, last long",
-    )
+    ).repartition("prefix")
     place = F.dense_rank().over(Window.partitionBy("label", "prefix", "later").orderBy(*keys, "first"))
     runs = (
         windows.withColumn("place", place).where("later or place > 1")

@@ -30,10 +30,10 @@ def assign_shards(docs: DataFrame, shards: int, row_bytes: int = ROW_BYTES) -> D
         F.crc32(text).alias("text_crc32"),
     )
     placed = running_totals(sizes, ["doc_id", "text_crc32", "size"], "size")
-    total = placed.agg(F.max(F.col("before") + F.col("size")).alias("total"))
-    sharded = placed.join(F.broadcast(total)).select(
+    total = placed.agg(F.max(F.col("before") + F.col("size"))).first()[0] or 1
+    sharded = placed.select(
         "doc_id", "size", "text_crc32", "position",
-        F.expr(f"cast((2 * before + size) * {shards} div (2 * total) as int)").alias("shard"),
+        F.expr(f"cast((2 * before + size) * {shards} div {2 * total} as int)").alias("shard"),
     )
     firsts = sharded.groupBy("shard").agg(F.min("position").alias("first"))  # a row for each shard
     return sharded.join(F.broadcast(firsts), "shard").select(
