@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,11 +141,9 @@ def toxicity_score(insults: dict[str, float]) -> Callable[[str], Column]:
             found = self[word] = classify(word.rstrip(CLAUSE_ENDS))
             return found
 
-    def score(texts: Iterator) -> Iterator:
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import math
 
-        import pandas as pd
-
         symbols = Symbols()
 
         def of(text: str | None) -> float:
@@ -169,7 +168,7 @@ def toxicity_score(insults: dict[str, float]) -> Callable[[str], Column]:
         for batch in texts:
             yield pd.Series([of(t) for t in batch], dtype="float64")
 
-    return F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)
+    return F.pandas_udf(score, "double")
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
