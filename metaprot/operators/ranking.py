@@ -9,7 +9,7 @@ sums gives each slice its offset:
 2. tag rows with the partition id and a monotonically increasing id, then
    ``checkpoint()`` so the tags are fixed even if a task is re-run;
 3. aggregate per (group, partition): first id, row count, value sum — at most
-   ``partitions + groups`` rows, which is the bound that makes broadcasting it safe;
+   ``partitions + groups`` rows, which is the size that Spark can broadcast when it is small;
 4. prefix-sum that table per group and join it back.
 
 Positions need no further shuffle; a running sum adds one hash shuffle on
@@ -28,10 +28,6 @@ from metaprot.session import shared_dir
 _PART = "_slice"
 _ID = "_row_id"
 
-# Inputs of at most this many rows (counted, not estimated) are ranked with a plain window,
-# one task per group: a proven bound. Larger inputs take the sliced path below.
-LOCAL_ROWS = 2_000_000
-
 
 def _num_slices(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -47,23 +43,13 @@ def ordered_positions(
     sum_col: str | None = None,
     running_col: str = "running_sum",
     num_partitions: int | None = None,
-    local_rows: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row within its group under ``order``.
 
     With ``sum_col``, also add the inclusive running sum of that column in the same
     order. ``order`` must be a total order within each group (end it with a key), or
-    ties are numbered arbitrarily. Inputs of at most ``local_rows`` rows use a plain
-    window (default ``LOCAL_ROWS``); larger ones are sliced as described above.
+    ties are numbered arbitrarily.
     """
-    local_rows = LOCAL_ROWS if local_rows is None else local_rows
-    if local_rows > 0 and df.limit(local_rows + 1).count() <= local_rows:
-        window = Window.partitionBy(*group_cols).orderBy(*order)
-        out = df.withColumn(position_col, F.row_number().over(window) - F.lit(1))
-        if sum_col:
-            running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            out = out.withColumn(running_col, F.sum(sum_col).over(running))
-        return out
     shared_dir(df.sparkSession)
     groups = [F.col(c) for c in group_cols]
     n = _num_slices(df, num_partitions)
@@ -90,7 +76,7 @@ def ordered_positions(
         offset_cols.append(F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"))
     offsets = stats.select(*offset_cols)
 
-    joined = tagged.join(F.broadcast(offsets), [*group_cols, _PART])
+    joined = tagged.join(offsets, [*group_cols, _PART])
     out = joined.withColumn(
         position_col, F.col("_n_before") + F.col(_ID) - F.col("_first")
     )
@@ -108,11 +94,9 @@ def dense_keys(
     value_col: str,
     key_col: str,
     num_partitions: int | None = None,
-    local_rows: int | None = None,
 ) -> DataFrame:
     """0-based dense rank of ``value_col`` within each group in binary string order."""
     distinct = values.select(*group_cols, value_col).distinct()
     return ordered_positions(
-        distinct, group_cols, [F.col(value_col).asc()], key_col, num_partitions=num_partitions,
-        local_rows=local_rows,
+        distinct, group_cols, [F.col(value_col).asc()], key_col, num_partitions=num_partitions
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaprot.operators.abundance import build_sample_abundance
+from metaprot.operators.weighting import skip_excluded
 from metaprot.schemas import SAMPLE_ABUNDANCE_SCHEMA
 from metaprot.session import shared_dir
 from metaprot.sources.sinks import read_partitioned, write_partitioned
@@ -76,21 +77,23 @@ def run_incremental(
         write_partitioned(abundance, f"{root}/abundance", ["sample_id"], ["sseqid"])
         done = pending.withColumn("completed_at", F.current_timestamp())
         done.write.mode("append").parquet(f"{root}/{LEDGER}")
-    return stored_abundance(spark, root)
+    return stored_abundance(spark, root, sample_files)
 
 
-def stored_abundance(spark: SparkSession, store: str) -> DataFrame:
-    """The stored abundance table, only samples recorded as complete."""
+def stored_abundance(spark: SparkSession, store: str, sample_files: DataFrame) -> DataFrame:
+    """The stored abundance table, without excluded samples and unfinished ones.
+
+    A sample is unfinished while it is pending and not in the ledger: an interrupted run may
+    have written part of it. Samples stored before there was a ledger stay.
+    """
     root = store.rstrip("/")
-    ledger = _read_ledger(spark, root)
     try:
         table = read_partitioned(spark, f"{root}/abundance", SAMPLE_ABUNDANCE_SCHEMA)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], SAMPLE_ABUNDANCE_SCHEMA)
         raise
-    if ledger is None:
-        return spark.createDataFrame([], SAMPLE_ABUNDANCE_SCHEMA)
-    return table.join(ledger.select("sample_id").distinct(), "sample_id", "left_semi").select(
+    unfinished = pending_sample_files(sample_files, _read_ledger(spark, root)).select("sample_id")
+    return skip_excluded(table, sample_files).join(unfinished, "sample_id", "left_anti").select(
         "sample_id", "sseqid", "count_proteins", "sum_proportion"
     )

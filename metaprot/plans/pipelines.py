@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metaprot.operators.abundance import SAMPLE_KEYS, isolate_abundance, sample_abundance
 from metaprot.operators.annotation import annotate_go, explode_go_terms, prepare_mapping, taxon_lineages
 from metaprot.operators.search import encode_mapping_keys
-from metaprot.operators.weighting import filter_mapped, weight_hits
+from metaprot.operators.weighting import filter_mapped, skip_excluded, weight_hits
 from metaprot.plans.export_jobs import write_isolate_summary
 from metaprot.plans.isolate_jobs import ISOLATE_MIN_PERCENT, IsolateInputs
 from metaprot.plans.sample_jobs import serving_table
@@ -61,10 +61,11 @@ def run_sample_pipeline(
         "keyed_abundance": f"{root}/keyed_abundance",
     }
     staged, quarantine = ingest_hit_lines(hit_lines, sample_files)
-    write_partitioned(staged, paths["staged_hits"], ["sample_id"])
+    write_partitioned(staged, paths["staged_hits"], ["sample_id"], ["file_path", "line_no"])
     quarantine.write.mode("overwrite").option("compression", "zstd").parquet(paths["quarantine"])
 
-    stored = read_partitioned(spark, paths["staged_hits"], STAGED_HIT_SCHEMA)
+    # An earlier run may have stored samples that are excluded by now.
+    stored = skip_excluded(read_partitioned(spark, paths["staged_hits"], STAGED_HIT_SCHEMA), sample_files)
     weighted = weight_hits(filter_mapped(stored.drop("file_path", "line_no", "mapped")), SAMPLE_KEYS, min_percent, True)
     write_partitioned(
         weighted.select("sample_id", *HIT_COLUMNS, "perc", "proportion"),
@@ -72,9 +73,9 @@ def run_sample_pipeline(
         ["sample_id"],
         ["sseqid"],
     )
-    weighted_stored = read_partitioned(spark, paths["weighted_hits"], WEIGHTED_HIT_SCHEMA)
+    weighted_stored = skip_excluded(read_partitioned(spark, paths["weighted_hits"], WEIGHTED_HIT_SCHEMA), sample_files)
     write_partitioned(sample_abundance(weighted_stored), paths["abundance"], ["sample_id"], ["sseqid"])
-    abundance = read_partitioned(spark, paths["abundance"], SAMPLE_ABUNDANCE_SCHEMA)
+    abundance = skip_excluded(read_partitioned(spark, paths["abundance"], SAMPLE_ABUNDANCE_SCHEMA), sample_files)
     if serving_table_name:
         save_table(serving_table(abundance), serving_table_name)
 

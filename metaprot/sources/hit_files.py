@@ -20,9 +20,10 @@ from metaprot.schemas import HIT_COLUMNS, HIT_FIELDS
 from metaprot.sources.text_lines import read_text_lines
 
 # A plain decimal: optional sign, digits with an optional fraction (or a bare fraction),
-# optional exponent. Integers: optional sign and digits only.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# optional exponent. Integers: optional sign and digits only. Matched against whole fields,
+# with \z, since $ also matches before a final line break.
+DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
 NOT_A_NUMBER = ("nan", "na")
 
 _FIELDS = "_fields"
@@ -39,7 +40,7 @@ def _val(i: int) -> str:
 
 def _line_pattern() -> str:
     """One pattern for a whole valid line: every field's syntax, tab separated."""
-    body = {"str": r"[^\t]+", "int": INTEGER_PATTERN[1:-1], "dec": DECIMAL_PATTERN[1:-1]}
+    body = {"str": r"[^\t]+", "int": INTEGER_PATTERN, "dec": DECIMAL_PATTERN}
     parts = []
     for _, dtype in HIT_FIELDS:
         if isinstance(dtype, T.StringType):
@@ -48,7 +49,7 @@ def _line_pattern() -> str:
             parts.append(body["int"])
         else:
             parts.append(body["dec"])
-    return "^" + r"\t".join(f"(?:{p})" for p in parts) + "$"
+    return r"\A" + r"\t".join(f"(?:{p})" for p in parts) + r"\z"
 
 
 LINE_PATTERN = _line_pattern()
@@ -114,7 +115,7 @@ def rejection_reason() -> Column:
             pattern = INTEGER_PATTERN if isinstance(dtype, (T.ShortType, T.IntegerType)) else DECIMAL_PATTERN
             fault = (
                 fault.when(F.lower(raw).isin(*NOT_A_NUMBER), F.concat(F.lit(f"{name} is "), raw))
-                .when(~raw.rlike(pattern), F.concat(F.lit(f"bad {name}: "), raw))
+                .when(~raw.rlike(rf"\A(?:{pattern})\z"), F.concat(F.lit(f"bad {name}: "), raw))
                 .when(~_in_range(i, dtype), F.concat(F.lit(f"{name} out of range: "), raw))
             )
         field_faults.append(fault)

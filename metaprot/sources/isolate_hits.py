@@ -55,6 +55,7 @@ def _read_headed_tsv(spark: SparkSession, paths: str | Sequence[str], schema) ->
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", "\t")
+        .option("quote", "")
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(list(paths) if not isinstance(paths, str) else paths)

@@ -8,22 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-
-def partitions_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Range slices for writing ``df``: its estimated size over ``target_bytes``.
-
-    The estimate is the optimizer's size statistic for the plan; the shuffle-partition
-    setting is the floor, so small tables keep the usual parallelism.
-    """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return floor
-    return max(floor, min(size // target_bytes + 1, 100_000))
-
 
 def write_partitioned(
     df: DataFrame,
@@ -37,13 +21,13 @@ def write_partitioned(
 
     Rows are range-partitioned on (partition columns, sort columns), so one large owner is
     spread over several tasks, each writing one file holding a sorted, non-overlapping key
-    range of about ``TARGET_FILE_BYTES``; Parquet min/max statistics then let cluster
+    range; without ``num_partitions``, Spark's settings decide how many. Parquet min/max statistics then let cluster
     lookups skip files. Dynamic partition overwrite leaves the other owners' folders
     untouched.
     """
     keys = [*partition_cols, *sort_by]
-    n = num_partitions or partitions_for(df)
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
+    ranges = [num_partitions] if num_partitions else []
+    laid_out = df.repartitionByRange(*ranges, *keys).sortWithinPartitions(*keys) if keys else df
     (
         laid_out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

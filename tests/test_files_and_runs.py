@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import datetime
 import os
 
 import pandas as pd
@@ -156,7 +157,7 @@ def test_incremental_run_is_restartable(spark, odd, scratch_dir):
     assert_same_rows(rows_of(again.toPandas(), cols), expected)
     ledger = spark.read.parquet(os.path.join(store, "_processed_samples")).toPandas()
     assert ledger["sample_id"].is_unique
-    assert_same_rows(rows_of(stored_abundance(spark, store).toPandas(), cols), expected)
+    assert_same_rows(rows_of(stored_abundance(spark, store, files).toPandas(), cols), expected)
 
 
 def test_stream_restart_gives_batch_result(spark, odd, scratch_dir):
@@ -245,3 +246,36 @@ def test_export_tsv_with_header(spark, sf001, scratch_dir):
     back = spark.read.option("header", True).option("sep", "\t").schema(result.schema).csv(out)
     cols = result.columns
     assert_same_rows(rows_of(back.toPandas(), cols), rows_of(result.toPandas(), cols))
+
+
+# The hit lines and samples below are made up for the tests.
+HIT = "r1\tUniRef90_A\t99.0\t30\t0\t0\t1\t30\t1\t30\t1e-9\t60.5"
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    from metaprot.sources.hit_files import classify_hit_lines
+
+    lines = spark.createDataFrame(
+        [("in/1.tsv", n, HIT + end) for n, end in enumerate(["", "\r", "\r\r", "\n"])], "file_path string, line_no long, line string"
+    )
+    assert {r["line_no"]: r["valid"] for r in classify_hit_lines(lines).collect()} == {0: True, 1: True, 2: False, 3: False}
+
+
+def _samples(spark, rows):
+    return spark.createDataFrame(rows, "sample_id string, file_path string, excluded boolean, processed_at timestamp, delivered_at timestamp")
+
+
+def test_incremental_run_keeps_samples_stored_before_it(spark, scratch_dir):
+    day = datetime.datetime(2024, 1, 1)
+    files = _samples(spark, [("1", "1.tsv", False, day, day), ("2", "2.tsv", False, None, day), ("3", "3.tsv", True, day, day)])
+    old = spark.createDataFrame([("1", "A", 1, 1.0), ("3", "A", 1, 1.0)], "sample_id string, sseqid string, count_proteins long, sum_proportion double")
+    write_partitioned(old, os.path.join(scratch_dir, "abundance"), ["sample_id"], ["sseqid"])
+    hits = spark.createDataFrame([("2", "r", "B", 30, 50.0)], "sample_id string, qseqid string, sseqid string, length short, bitscore float")
+    stored = run_incremental(spark, hits, files, scratch_dir)
+    assert sorted((r["sample_id"], r["sseqid"], r["sum_proportion"]) for r in stored.collect()) == [("1", "A", 1.0), ("2", "B", 1.0)]
+
+
+def test_one_sample_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(4000).selectExpr("'1' AS sample_id", "'f' AS file_path", "id AS line_no")
+    write_partitioned(rows, scratch_dir, ["sample_id"], ["file_path", "line_no"], num_partitions=4)
+    assert len([f for f in os.listdir(os.path.join(scratch_dir, "sample_id=1")) if f.endswith(".parquet")]) == 4
