@@ -111,28 +111,59 @@ def search_batch(
 ) -> DataFrame:
     """Answer every ``(request_id, go, taxon)`` request in one job; NULL taxon means any.
 
-    Term occurrences are semi-joined to the requested terms, the taxon condition is an
-    equi-join on the raw lineage rows, and each (request, cluster) is kept once before
-    the abundance join.
+    Each distinct question is matched to clusters once; then its requests are attached.
     """
-    wanted = requests.select("request_id", "go", "taxon")
-    terms = accession_terms(id_mapping).join(wanted.select("go").distinct(), "go", "left_semi")
-    candidates = terms.join(wanted, "go").select("request_id", "taxon", "uniref90", "ncbi_taxon")
-    # One left join on the raw lineage rows: a request without a taxon keeps every
-    # candidate; one with a taxon keeps candidates whose lineage contains it. Repeats
-    # from the join collapse in the distinct below.
-    lineage = lineage_rows.select(
-        F.col("taxid").alias("ncbi_taxon"), F.col("lineage_taxid").alias("taxon"), F.lit(True).alias("_in_taxon")
-    )
-    matched = candidates.join(lineage, ["ncbi_taxon", "taxon"], "left").where(
-        F.col("taxon").isNull() | F.col("_in_taxon")
-    )
-    clusters = matched.select("request_id", F.col("uniref90").alias("sseqid")).distinct()
-    return clusters.join(abundance, "sseqid").select(
+    clusters = matching_clusters(id_mapping, lineage_rows, requests)
+    asked = requests.select("request_id", F.col("go").alias("_go"), F.col("taxon").alias("_taxon"))
+    same = (F.col("go") == F.col("_go")) & F.col("taxon").eqNullSafe(F.col("_taxon"))
+    return clusters.join(asked, same).select("request_id", "sseqid").join(abundance, "sseqid").select(
         "request_id", "sample_id", "sseqid", "count_proteins", "sum_proportion"
     )
 
 
+def matching_clusters(id_mapping: DataFrame, lineage_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """``go, taxon, sseqid``: the clusters that answer each distinct question.
+
+    Term occurrences are joined to the requested terms and the taxon condition is an
+    equi-join on the raw lineage rows, made only for questions that name a taxon.
+    """
+    questions = requests.select("go", "taxon").distinct()
+    terms = accession_terms(id_mapping).select("go", "uniref90", "ncbi_taxon").distinct()
+    candidates = terms.join(questions, "go")
+    lineage = lineage_rows.select(F.col("taxid").alias("ncbi_taxon"), F.col("lineage_taxid").alias("taxon"))
+    within = candidates.where("taxon is not null").join(lineage, ["ncbi_taxon", "taxon"], "left_semi")
+    matched = candidates.where("taxon is null").unionByName(within)
+    return matched.select("go", "taxon", F.col("uniref90").alias("sseqid")).distinct()
+
+
+def answer_overview(
+    abundance: DataFrame, id_mapping: DataFrame, lineage_rows: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """One row per request: clusters and samples found, total weight and the largest sample's.
+
+    Questions are answered once, whoever asks them; one without a match gets zeros.
+    """
+    question = ["go", "taxon"]
+    found = matching_clusters(id_mapping, lineage_rows, requests).join(abundance, "sseqid")
+    clusters = found.groupBy(*question, "sseqid").agg(F.lit(1).alias("one")).groupBy(*question).agg(
+        F.count("*").alias("n_clusters")
+    )
+    samples = found.groupBy(*question, "sample_id").agg(F.sum("sum_proportion").alias("total")).groupBy(*question).agg(
+        F.count("*").alias("n_samples"),
+        F.sum("total").alias("sum_proportion"),
+        F.max("total").alias("max_sample_proportion"),
+    )
+
+    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.withColumnsRenamed({"go": "_go", "taxon": "_taxon"})
+        same = (F.col("go") == F.col("_go")) & F.col("taxon").eqNullSafe(F.col("_taxon"))
+        return left.join(right, same, "left").drop("_go", "_taxon")
+
+    counts = ["n_clusters", "n_samples", "sum_proportion", "max_sample_proportion"]
+    answered = attach(attach(requests.select("request_id", *question), clusters), samples)
+    return answered.fillna(0, counts).select("request_id", *question, *counts)
+
+
 def sample_go_profile(abundance: DataFrame, id_mapping: DataFrame) -> DataFrame:
     """Per sample and term: carrying clusters present and their summed weight, each cluster once."""
     joined = abundance.join(distinct_cluster_terms(id_mapping), "sseqid")

@@ -93,3 +93,31 @@ def log_density(df: DataFrame, value_col: str = "sum_proportion", grid: int = 20
         F.col("gx").alias("x"),
         (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
+
+
+def log_cell_distribution(df: DataFrame, value_col: str, bins: int = 200) -> DataFrame:
+    """``log_histogram`` with the bins' edges as values, and the density at each bin's middle.
+
+    The density is a Gaussian kernel density of ``log10(value)`` with bandwidth
+    ``s * n^(-1/5)``; it is null for a type whose values are all equal.
+    """
+    histogram = log_histogram(df, value_col, bins)
+    xs = _log_values(df, value_col)
+    spread = xs.groupBy("type").agg(
+        (F.stddev_samp("x") * F.pow(F.count("*").cast("double"), F.lit(-0.2))).alias("h")
+    )
+    middles = histogram.where("bin_high > bin_low").select(
+        "type", "bin", ((F.col("bin_low") + F.col("bin_high")) / 2).alias("middle")
+    )
+    # One row per type and bin: bounded, so broadcast.
+    points = F.broadcast(middles.join(spread, "type"))
+    values = xs.groupBy("type", "x").agg(F.count("*").alias("m"))
+    z = (F.col("middle") - F.col("x")) / F.col("h")
+    kernel = F.col("m") * F.exp(-(z * z) / 2) / (F.col("h") * math.sqrt(2 * math.pi))
+    density = values.join(points, "type").groupBy("type", "bin").agg((F.sum(kernel) / F.sum("m")).alias("density"))
+    return histogram.join(density, ["type", "bin"], "left").select(
+        "type", "bin",
+        F.pow(F.lit(10.0), "bin_low").alias("value_low"),
+        F.pow(F.lit(10.0), "bin_high").alias("value_high"),
+        F.col("n").alias("n_cells"), "percent", "density",
+    )

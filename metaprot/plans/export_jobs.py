@@ -6,14 +6,12 @@ session's shared checkpoint folder and return a table read back from what was wr
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaprot.operators.matrix import pivot_wide
 from metaprot.plans.isolate_jobs import IsolateInputs
-from metaprot.session import shared_dir
+from metaprot.session import run_folder
 from metaprot.sources.sinks import export_result
 from metaprot.sources.tables import read_table
 from metaprot.streaming.abundance_stream import start_abundance_stream, streamed_abundance
@@ -21,26 +19,14 @@ from metaprot.streaming.abundance_stream import start_abundance_stream, streamed
 SUMMARY_DISTRIBUTIONS = ("cluster", "go", "uniref50")
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def write_isolate_summary(inputs: IsolateInputs, out_dir: str, fmt: str = "tsv") -> list[tuple[str, str]]:
     """Write the six distributions (three levels x two types) and the two wide GO matrices.
 
-    The isolate abundance is computed once and kept for the run, since all eight outputs
-    branch from it. Returns ``(output name, path)`` pairs. Distributions are written in rank order; matrices
+    All eight outputs branch from the stored isolate abundance. Returns ``(output name, path)`` pairs. Distributions are written in rank order; matrices
     one row per isolate sorted by isolate, one column per dominant term.
     """
     root = out_dir.rstrip("/")
     written = []
-    abundance = inputs.abundance().persist()
-
-    class Shared(type(inputs)):
-        def abundance(self) -> DataFrame:
-            return abundance
-
-    inputs = Shared(inputs.spark, inputs.tables_dir)
     dists = {
         "cluster": inputs.cluster_distribution(),
         "go": inputs.go_distribution(),
@@ -62,13 +48,12 @@ def write_isolate_summary(inputs: IsolateInputs, out_dir: str, fmt: str = "tsv")
         export_result(pivot_wide(cells), path, fmt)
         written.append((name, path))
     matrix.unpersist()
-    abundance.unpersist()
     return written
 
 
 def isolate_summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the isolate summary files and list them: ``output, path, rows``."""
-    out = _run_folder(spark, "isolate-summary")
+    out = run_folder(spark, "isolate-summary")
     written = write_isolate_summary(IsolateInputs(spark, tables_dir), out)
     parts = [
         spark.read.option("header", True).option("sep", "\t").csv(path).agg(F.count(F.lit(1)).alias("rows"))
@@ -83,7 +68,7 @@ def isolate_summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_abundance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the sample hit files into per-sample abundance and return the final table."""
-    out = _run_folder(spark, "abundance-stream")
+    out = run_folder(spark, "abundance-stream")
     hits_path = f"{tables_dir.rstrip('/')}/sample_hits.parquet"
     schema = spark.read.parquet(hits_path).schema
     # A glob, so the stream source accepts a table stored as one file or as a folder of files.

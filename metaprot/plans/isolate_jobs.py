@@ -2,12 +2,13 @@
 
 Both kinds of evidence are one DataFrame with a ``type`` column and share the weighting
 of the sample pipeline (keys ``type, isolate``, double precision). Every summary
-branches from the isolate abundance table; a long-running pipeline should persist or
-write it once (``write_partitioned`` by type and isolate) and reuse it.
+branches from the isolate abundance table, which each job writes once and reads back.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from metaprot.operators import totals as tot
 from metaprot.operators.abundance import build_isolate_abundance, weighted_isolate_hits
 from metaprot.operators.annotation import annotate_go, explode_go_terms, go_abundance_per_isolate
 from metaprot.sources.isolate_hits import combine_isolate_hits
+from metaprot.sources.sinks import stored
 from metaprot.sources.tables import read_table
 
 ISOLATE_MIN_PERCENT = 90
@@ -39,8 +41,14 @@ class IsolateInputs:
     def mapping(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "id_mapping")
 
+    @cached_property
+    def _stored_abundance(self) -> DataFrame:
+        built = build_isolate_abundance(self.hits(), ISOLATE_MIN_PERCENT)
+        return stored(built, "isolate-abundance", ["type", "isolate"], ["sseqid"])
+
     def abundance(self) -> DataFrame:
-        return build_isolate_abundance(self.hits(), ISOLATE_MIN_PERCENT)
+        """The isolate abundance, weighted and written at the first call."""
+        return self._stored_abundance
 
     def go_abundance(self) -> DataFrame:
         return go_abundance_per_isolate(self.abundance(), self.mapping())
@@ -126,9 +134,10 @@ SELECT uniref90 AS sseqid, unnest({GO_TERMS_SQL_EXPR}) AS go FROM id_mapping WHE
 def isolate_go_abundance_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolate abundance with every listed term of every member accession (a bag)."""
     inputs = IsolateInputs(spark, tables_dir)
-    return annotate_go(inputs.abundance(), explode_go_terms(inputs.mapping())).select(
+    annotated = annotate_go(inputs.abundance(), explode_go_terms(inputs.mapping())).select(
         "type", "isolate", "sseqid", "go", "sum_proportion"
     )
+    return stored(annotated, "isolate-go-abundance", ["type", "isolate"], ["go"])
 
 
 ISOLATE_GO_ABUNDANCE_BUILD_SQL = f"""
@@ -472,3 +481,31 @@ SELECT p.type, CAST(p.g AS INTEGER) AS g, p.gx AS x,
 FROM p JOIN x ON x.type = p.type
 GROUP BY p.type, p.g, p.gx, p.n, p.h
 """
+
+
+def go_cell_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the GO matrices' cell values spread on a log scale, to choose heatmap thresholds."""
+    matrix = stored(IsolateInputs(spark, tables_dir).go_matrix(), "go-matrix")
+    return st.log_cell_distribution(matrix, "value")
+
+
+GO_CELL_DISTRIBUTION_SQL = f"""
+WITH v AS (SELECT type, log10(value) AS x FROM ({GO_MATRIX_SQL}) c WHERE value > 0),
+s AS (
+  SELECT type, min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 200 AS w,
+         stddev_samp(x) * pow(count(*), -0.2) AS h
+  FROM v GROUP BY type
+),
+b AS (SELECT s.*, CAST(unnest(range(200)) AS INTEGER) AS bin FROM s),
+c AS (
+  SELECT v.type, CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) / w), 199) END AS bin, count(*) AS n_cells
+  FROM v JOIN s USING (type) GROUP BY ALL
+),
+d AS (
+  SELECT b.type, b.bin, sum(exp(-pow((lo + (b.bin + 0.5::DOUBLE) * w - x) / h, 2) / 2)) / any_value(n * h * sqrt(2 * pi())) AS density
+  FROM b JOIN v USING (type) WHERE hi > lo GROUP BY ALL
+)
+SELECT b.type, b.bin, pow(10, lo + b.bin * w) AS value_low, pow(10, lo + (b.bin + 1) * w) AS value_high,
+       CAST(coalesce(n_cells, 0) AS BIGINT) AS n_cells, 100.0::DOUBLE * coalesce(n_cells, 0) / n AS percent, density
+FROM b LEFT JOIN c ON c.type = b.type AND c.bin = b.bin LEFT JOIN d ON d.type = b.type AND d.bin = b.bin
+"""

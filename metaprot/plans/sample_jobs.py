@@ -11,28 +11,37 @@ tables; the tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaprot.functions.columns import is_mapped, sample_id_from_path
 from metaprot.operators.abundance import (
     SAMPLE_KEYS,
     build_sample_abundance,
     build_sample_abundance_pair_fanout,
+    sample_abundance,
     usable_sample_hits,
     weighted_sample_hits,
 )
 from metaprot.operators.ranking import dense_keys
 from metaprot.operators.weighting import (
     best_score_per_read,
+    filter_mapped,
     relative_scores,
     skip_excluded,
     top_percent_filter,
+    weight_hits,
 )
 from metaprot.schemas import HIT_COLUMNS
+from metaprot.session import run_folder
 from metaprot.sources.hit_files import ingest_hit_lines
+from metaprot.sources.sinks import save_table, stored, write_partitioned
 from metaprot.sources.tables import read_table
 
 DEFAULT_MIN_PERCENT = 90
+SERVING_TABLE = "Protein_abundance"
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,8 +57,8 @@ def sample_abundance_table(
 
 
 def sample_abundance_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Abundance of every non-excluded sample at ``min_percent = 90``."""
-    return sample_abundance_table(spark, tables_dir, DEFAULT_MIN_PERCENT)
+    """Abundance of every non-excluded sample, stored by sample and sorted by cluster."""
+    return stored(sample_abundance_table(spark, tables_dir), "sample-abundance", ["sample_id"], ["sseqid"])
 
 
 SAMPLE_USABLE_HITS_SQL = """
@@ -81,19 +90,19 @@ GROUP BY sample_id, sseqid
 
 
 def sample_hits_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed hit rows from raw hit-file lines of non-excluded samples, with ``mapped``."""
+    """Typed hit rows from raw hit-file lines of non-excluded samples, stored by sample."""
     lines = read_table(spark, tables_dir, "hit_lines")
     files = read_table(spark, tables_dir, "sample_files")
     staged, _ = ingest_hit_lines(lines, files)
-    return staged
+    return stored(staged, "staged-hits", ["sample_id"], ["file_path", "line_no"])
 
 
 def hit_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw hit-file lines that fail the hit schema, with the reason."""
+    """Raw hit-file lines that fail the hit schema, with the reason, stored as their own table."""
     lines = read_table(spark, tables_dir, "hit_lines")
     files = read_table(spark, tables_dir, "sample_files")
     _, quarantine = ingest_hit_lines(lines, files)
-    return quarantine
+    return stored(quarantine, "quarantined-lines")
 
 
 _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -254,6 +263,11 @@ WHERE perc >= 90
 
 
 def weighted_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weighted hits, stored by sample and sorted by cluster."""
+    return stored(weighted_hits_table(spark, tables_dir), "weighted-hits", ["sample_id"], ["sseqid"])
+
+
+def weighted_hits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept hits with all hit columns, ``perc`` and the equal weight share ``proportion``."""
     hits, files = _hits(spark, tables_dir)
     return weighted_sample_hits(hits, files, DEFAULT_MIN_PERCENT).select(
@@ -304,8 +318,10 @@ FROM (SELECT DISTINCT sample_id, qseqid FROM sample_hits
 
 
 def abundance_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The serving table: renamed, narrowed abundance of all samples."""
-    return serving_table(sample_abundance_build(spark, tables_dir))
+    """Save the renamed, narrowed abundance of all samples as the shared ``Protein_abundance``."""
+    path = run_folder(spark, "protein-abundance")
+    save_table(serving_table(sample_abundance_table(spark, tables_dir)), SERVING_TABLE, path)
+    return spark.read.parquet(path)
 
 
 def serving_table(abundance: DataFrame) -> DataFrame:
@@ -318,6 +334,16 @@ def serving_table(abundance: DataFrame) -> DataFrame:
     )
 
 
+def searchable(table: DataFrame) -> DataFrame:
+    """A stored serving table under the column names and types that the searches take."""
+    return table.select(
+        F.col("Sample_id").alias("sample_id"),
+        "sseqid",
+        F.col("sseqid_count").cast("long").alias("count_proteins"),
+        F.col("sseqid_proportion_sum").cast("double").alias("sum_proportion"),
+    )
+
+
 ABUNDANCE_TABLE_LOAD_SQL = f"""
 SELECT sample_id AS Sample_id, sseqid, CAST(count_proteins AS INTEGER) AS sseqid_count,
        CAST(sum_proportion AS REAL) AS sseqid_proportion_sum
@@ -339,14 +365,91 @@ WHERE NOT excluded AND processed_at IS NULL
 
 
 def sample_abundance_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Abundance of the pending samples only, the rows an incremental run adds."""
-    from metaprot.plans.incremental import pending_abundance
+    """Add the pending samples to a new store, record them as processed, and return its rows."""
+    from metaprot.plans.incremental import run_incremental
 
     hits, files = _hits(spark, tables_dir)
-    return pending_abundance(hits, files, DEFAULT_MIN_PERCENT)
+    return run_incremental(spark, hits, files, run_folder(spark, "abundance-store"), DEFAULT_MIN_PERCENT)
 
 
 SAMPLE_ABUNDANCE_INCREMENTAL_SQL = f"""
 SELECT a.* FROM ({SAMPLE_ABUNDANCE_SQL}) a
 WHERE a.sample_id IN (SELECT sample_id FROM sample_files WHERE NOT excluded AND processed_at IS NULL)
 """
+
+
+def staged_sample_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hit of the non-excluded samples with its read's key and ``mapped``, stored by sample."""
+    hits, files = _hits(spark, tables_dir)
+    first, *others = HIT_COLUMNS
+    keyed = skip_excluded(hits, files).join(read_keys(spark, tables_dir), ["sample_id", "qseqid"]).select(
+        "sample_id", first, "qseqid_key", *others, is_mapped("length").alias("mapped")
+    )
+    return stored(keyed, "staged-sample-hits", ["sample_id"], ["qseqid_key"])
+
+
+STAGED_SAMPLE_HITS_SQL = f"""
+SELECT h.sample_id, h.qseqid, k.qseqid_key, {', '.join(f'h.{c}' for c in HIT_COLUMNS[1:])},
+       h.length IS DISTINCT FROM -1 AS mapped
+FROM sample_hits h JOIN ({READ_KEYS_SQL}) k ON k.sample_id = h.sample_id AND k.qseqid = h.qseqid
+"""
+
+
+def incoming_delivery_run(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Take raw hit lines to stored abundance and report, per sample, what came in and was kept.
+
+    Abundance goes to ``store`` (default: a fresh folder), where only the partitions of the
+    delivered samples are replaced.
+    """
+    lines = read_table(spark, tables_dir, "hit_lines")
+    staged, invalid = ingest_hit_lines(lines, read_table(spark, tables_dir, "sample_files"))
+    staged = stored(staged, "staged-hits", ["sample_id"], ["file_path", "line_no"])
+    invalid = stored(invalid, "quarantined-lines")
+    hits = filter_mapped(staged).select("sample_id", "qseqid", "sseqid", "bitscore")
+    kept = stored(weight_hits(hits, SAMPLE_KEYS, DEFAULT_MIN_PERCENT, True), "weighted-hits", ["sample_id"], ["sseqid"])
+    write_partitioned(sample_abundance(kept), store or run_folder(spark, "abundance"), ["sample_id"], ["sseqid"])
+
+    reads = staged.groupBy("sample_id", "qseqid").agg(
+        F.count("*").alias("n"), F.max(F.col("mapped").cast("long")).alias("mapped")
+    )
+    counts = [
+        reads.groupBy("sample_id").agg(
+            F.sum("n").alias("n_valid"), F.count("*").alias("n_reads"), F.sum("mapped").alias("n_mapped_reads")
+        ),
+        invalid.groupBy(sample_id_from_path("file_path").alias("sample_id")).agg(
+            F.count("*").alias("n_invalid_lines")
+        ),
+        kept.groupBy("sample_id", "qseqid").agg(F.count("*").alias("n")).groupBy("sample_id").agg(
+            F.count("*").alias("n_kept_reads"), F.sum("n").alias("n_kept_hits")
+        ),
+        kept.select("sample_id", "sseqid").distinct().groupBy("sample_id").agg(
+            F.count("*").alias("n_clusters")
+        ),
+    ]
+    report = reduce(lambda left, right: left.join(right, "sample_id", "full"), counts).fillna(0)
+    return report.select(
+        "sample_id", (F.col("n_valid") + F.col("n_invalid_lines")).alias("n_lines"), "n_invalid_lines", "n_reads",
+        "n_mapped_reads", "n_kept_reads", "n_kept_hits", "n_clusters",
+    )
+
+
+INCOMING_DELIVERY_RUN_SQL = f"""
+WITH l AS (
+  SELECT *, regexp_extract(regexp_extract(file_path, '[^/]*$'), '^[^.]*') AS sample_id
+  FROM ({HIT_LINES_CLASSIFIED_SQL}) x
+), h AS (SELECT * FROM ({SAMPLE_HITS_INGEST_SQL}) y),
+k AS (
+  SELECT * FROM (
+    SELECT *, CAST(CAST(bitscore AS DOUBLE) / NULLIF(max(bitscore) OVER (PARTITION BY sample_id, qseqid), 0) AS REAL)
+              * CAST(100 AS REAL) AS perc
+    FROM h WHERE mapped) p
+  WHERE perc >= 90
+)
+SELECT sample_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS n_invalid_lines,
+       (SELECT count(DISTINCT qseqid) FROM h WHERE h.sample_id = l.sample_id) AS n_reads,
+       (SELECT count(DISTINCT qseqid) FROM h WHERE h.sample_id = l.sample_id AND mapped) AS n_mapped_reads,
+       (SELECT count(DISTINCT qseqid) FROM k WHERE k.sample_id = l.sample_id) AS n_kept_reads,
+       (SELECT count(*) FROM k WHERE k.sample_id = l.sample_id) AS n_kept_hits,
+       (SELECT count(DISTINCT sseqid) FROM k WHERE k.sample_id = l.sample_id) AS n_clusters
+FROM l GROUP BY sample_id
+"""

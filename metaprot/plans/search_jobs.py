@@ -4,6 +4,9 @@ Searches take their parameters as arguments; the ``(spark, tables_dir)`` forms u
 registered queries take the parameters from the stored tables themselves (the first
 search request, or the most abundant cluster's UniRef50), so that their work grows with
 the data rather than depending on a constant that may not exist in it.
+
+Every search takes the stored ``abundance`` (for a serving table, through ``searchable``).
+Without it, the job builds and stores one first, so a search itself never reads raw hits.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from metaprot.operators.annotation import explode_go_terms, prepare_mapping, taxon_lineages
 from metaprot.operators.search import (
+    answer_overview,
     encode_mapping_keys,
     sample_go_profile as go_profile,
     sample_taxon_profile as taxon_profile,
@@ -22,7 +26,17 @@ from metaprot.operators.search import (
     search_by_go_keyed as keyed_search,
     search_by_uniref50 as uniref50_search,
 )
-from metaprot.plans.sample_jobs import SAMPLE_ABUNDANCE_SQL, sample_abundance_build
+from metaprot.operators.taxonomy import reads_per_taxon
+from metaprot.plans.sample_jobs import (
+    KEPT_HITS_SQL,
+    SAMPLE_ABUNDANCE_SQL,
+    kept_hits,
+    sample_abundance_build,
+    sample_abundance_table,
+    searchable,
+    serving_table,
+)
+from metaprot.sources.sinks import stored
 from metaprot.sources.tables import read_table
 
 
@@ -53,10 +67,10 @@ SELECT uniref90 AS sseqid, t.go FROM (
 
 
 def mapping_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The annotation dimension: per accession, clusters, taxon, GO terms and lineage."""
-    return prepare_mapping(
-        read_table(spark, tables_dir, "id_mapping"), read_table(spark, tables_dir, "taxon_lineage")
-    )
+    """The annotation dimension, stored: per accession, clusters, taxon, GO terms and lineage."""
+    lineage_rows = read_table(spark, tables_dir, "taxon_lineage")
+    stored(taxon_lineages(lineage_rows), "lineages")
+    return stored(prepare_mapping(read_table(spark, tables_dir, "id_mapping"), lineage_rows), "mapping")
 
 
 MAPPING_PREPARE_SQL = f"""
@@ -77,11 +91,14 @@ def _request_params(spark: SparkSession, tables_dir: str, with_taxon: bool) -> t
     return row["go"], row["taxon"]
 
 
-def search_by_go(spark: SparkSession, tables_dir: str, go: str | None = None) -> DataFrame:
+def search_by_go(
+    spark: SparkSession, tables_dir: str, go: str | None = None, abundance: DataFrame | None = None
+) -> DataFrame:
     """Abundance of clusters with a member carrying ``go`` (default: the first request's term)."""
     if go is None:
         go, _ = _request_params(spark, tables_dir, False)
-    return go_search(sample_abundance_build(spark, tables_dir), read_table(spark, tables_dir, "id_mapping"), go)
+    abundance = abundance or sample_abundance_build(spark, tables_dir)
+    return go_search(abundance, read_table(spark, tables_dir, "id_mapping"), go)
 
 
 FIRST_REQUEST_GO_SQL = "(SELECT go FROM search_requests ORDER BY request_id LIMIT 1)"
@@ -101,13 +118,17 @@ SEARCH_BY_GO_SQL = search_by_go_sql(FIRST_REQUEST_GO_SQL)
 
 
 def search_by_go_taxon(
-    spark: SparkSession, tables_dir: str, go: str | None = None, taxon: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    go: str | None = None,
+    taxon: int | None = None,
+    abundance: DataFrame | None = None,
 ) -> DataFrame:
     """Abundance of clusters with one member carrying ``go`` and lying in ``taxon``."""
     if go is None or taxon is None:
         go, taxon = _request_params(spark, tables_dir, True)
     return search_by_go_and_taxon(
-        sample_abundance_build(spark, tables_dir),
+        abundance or sample_abundance_build(spark, tables_dir),
         read_table(spark, tables_dir, "id_mapping"),
         read_table(spark, tables_dir, "taxon_lineage"),
         go,
@@ -133,10 +154,12 @@ SEARCH_BY_GO_TAXON_SQL = search_by_go_taxon_sql(
 
 
 def mapping_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense integer keys for accessions and clusters."""
-    keys, _, _, _ = encode_mapping_keys(
+    """Dense integer keys for accessions and clusters; the tables that use them are stored."""
+    keys, keyed_mapping, keyed_abundance, _ = encode_mapping_keys(
         read_table(spark, tables_dir, "id_mapping"), sample_abundance_build(spark, tables_dir)
     )
+    stored(keyed_mapping, "keyed-mapping")
+    stored(keyed_abundance, "keyed-abundance", ["sample_id"], ["cluster_key"])
     return keys.select("kind", "value", "key_id")
 
 
@@ -152,12 +175,14 @@ FROM (
 """
 
 
-def search_by_go_keyed(spark: SparkSession, tables_dir: str, go: str | None = None) -> DataFrame:
+def search_by_go_keyed(
+    spark: SparkSession, tables_dir: str, go: str | None = None, abundance: DataFrame | None = None
+) -> DataFrame:
     """Keyed GO search: an abundance row repeats once per matching accession."""
     if go is None:
         go, _ = _request_params(spark, tables_dir, False)
     _, keyed_mapping, keyed_abundance, cluster_keys = encode_mapping_keys(
-        read_table(spark, tables_dir, "id_mapping"), sample_abundance_build(spark, tables_dir)
+        read_table(spark, tables_dir, "id_mapping"), abundance or sample_abundance_build(spark, tables_dir)
     )
     return keyed_search(keyed_abundance, keyed_mapping, cluster_keys, go)
 
@@ -189,9 +214,11 @@ def _top_uniref50(spark: SparkSession, tables_dir: str, abundance: DataFrame) ->
     return row["uniref50"] if row else ""
 
 
-def search_by_uniref50(spark: SparkSession, tables_dir: str, uniref50: str | None = None) -> DataFrame:
+def search_by_uniref50(
+    spark: SparkSession, tables_dir: str, uniref50: str | None = None, abundance: DataFrame | None = None
+) -> DataFrame:
     """Abundance of every member of one UniRef50 group (default: the heaviest group)."""
-    abundance = sample_abundance_build(spark, tables_dir)
+    abundance = abundance or sample_abundance_build(spark, tables_dir)
     if uniref50 is None:
         uniref50 = _top_uniref50(spark, tables_dir, abundance)
     return uniref50_search(abundance, read_table(spark, tables_dir, "id_mapping"), uniref50)
@@ -213,10 +240,10 @@ TOP_UNIREF50_SQL = f"""(
 SEARCH_BY_UNIREF50_SQL = search_by_uniref50_sql(TOP_UNIREF50_SQL)
 
 
-def search_service_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_service_batch(spark: SparkSession, tables_dir: str, abundance: DataFrame | None = None) -> DataFrame:
     """Answer all stored search requests against all samples' abundance."""
     return search_batch(
-        sample_abundance_build(spark, tables_dir),
+        abundance or sample_abundance_build(spark, tables_dir),
         read_table(spark, tables_dir, "id_mapping"),
         read_table(spark, tables_dir, "taxon_lineage"),
         read_table(spark, tables_dir, "search_requests"),
@@ -237,9 +264,9 @@ FROM matches m JOIN ({SAMPLE_ABUNDANCE_SQL}) a ON a.sseqid = m.uniref90
 """
 
 
-def sample_go_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_go_profile(spark: SparkSession, tables_dir: str, abundance: DataFrame | None = None) -> DataFrame:
     """Per sample and GO term: carrying clusters and their summed weight."""
-    return go_profile(sample_abundance_build(spark, tables_dir), read_table(spark, tables_dir, "id_mapping"))
+    return go_profile(abundance or sample_abundance_build(spark, tables_dir), read_table(spark, tables_dir, "id_mapping"))
 
 
 SAMPLE_GO_PROFILE_SQL = f"""
@@ -253,10 +280,10 @@ GROUP BY a.sample_id, ct.go
 """
 
 
-def sample_taxon_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_taxon_profile(spark: SparkSession, tables_dir: str, abundance: DataFrame | None = None) -> DataFrame:
     """Per sample and taxon: clusters with an accession in the taxon or below, and their weight."""
     return taxon_profile(
-        sample_abundance_build(spark, tables_dir),
+        abundance or sample_abundance_build(spark, tables_dir),
         read_table(spark, tables_dir, "id_mapping"),
         read_table(spark, tables_dir, "taxon_lineage"),
     )
@@ -271,3 +298,64 @@ SELECT a.sample_id, ct.taxon, CAST(count(*) AS BIGINT) AS n_clusters, sum(a.sum_
 FROM ({SAMPLE_ABUNDANCE_SQL}) a JOIN ct ON ct.sseqid = a.sseqid
 GROUP BY a.sample_id, ct.taxon
 """
+
+
+def stored_abundance_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the search database once and answer every request from it, one overview row each."""
+    serving = serving_table(sample_abundance_table(spark, tables_dir)).repartitionByRange("sseqid")
+    abundance = stored(serving.sortWithinPartitions("sseqid"), "search-abundance")
+    mapping = stored(read_table(spark, tables_dir, "id_mapping").select("uniprotkb_ac", "uniref90", "ncbi_taxon", "go"), "search-mapping")
+    lineage_rows = stored(read_table(spark, tables_dir, "taxon_lineage"), "search-lineages")
+    return answer_overview(
+        searchable(abundance), mapping, lineage_rows, read_table(spark, tables_dir, "search_requests")
+    )
+
+
+STORED_ABUNDANCE_SEARCH_SQL = f"""
+WITH per_sample AS (
+  SELECT request_id, sample_id, sum(CAST(CAST(sum_proportion AS REAL) AS DOUBLE)) AS total
+  FROM ({SEARCH_SERVICE_BATCH_SQL}) s GROUP BY request_id, sample_id
+), samples AS (
+  SELECT request_id, count(*) AS n_samples, sum(total) AS sum_proportion, max(total) AS max_sample_proportion
+  FROM per_sample GROUP BY request_id
+), clusters AS (
+  SELECT request_id, count(DISTINCT sseqid) AS n_clusters FROM ({SEARCH_SERVICE_BATCH_SQL}) s GROUP BY request_id
+)
+SELECT request_id, go, taxon, CAST(coalesce(n_clusters, 0) AS BIGINT) AS n_clusters,
+       CAST(coalesce(n_samples, 0) AS BIGINT) AS n_samples, coalesce(sum_proportion, 0) AS sum_proportion,
+       coalesce(max_sample_proportion, 0) AS max_sample_proportion
+FROM search_requests LEFT JOIN samples USING (request_id) LEFT JOIN clusters USING (request_id)
+"""
+
+
+def sample_lca_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads per sample and lowest taxon that their near-best hits agree on."""
+    return reads_per_taxon(
+        kept_hits(spark, tables_dir), read_table(spark, tables_dir, "id_mapping"), read_table(spark, tables_dir, "taxon_lineage")
+    )
+
+
+SAMPLE_LCA_TAXONOMY_SQL = f"""
+WITH lineage AS (
+  SELECT taxid, lineage_taxid, row_number() OVER (PARTITION BY taxid ORDER BY i) AS depth FROM taxon_lineage
+), hits AS (SELECT DISTINCT sample_id, qseqid, sseqid FROM ({KEPT_HITS_SQL}) k),
+taxa AS (
+  SELECT DISTINCT h.sample_id, h.qseqid, m.ncbi_taxon AS taxid FROM hits h JOIN id_mapping m ON m.uniref90 = h.sseqid
+  WHERE m.ncbi_taxon IN (SELECT taxid FROM taxon_lineage)
+), sizes AS (SELECT sample_id, qseqid, count(*) AS n FROM taxa GROUP BY sample_id, qseqid),
+steps AS (
+  SELECT sample_id, qseqid, depth, min(lineage_taxid) AS taxon,
+         min(lineage_taxid) = max(lineage_taxid) AND count(*) = any_value(n) AS agreed
+  FROM taxa JOIN lineage USING (taxid) JOIN sizes USING (sample_id, qseqid) GROUP BY sample_id, qseqid, depth
+), stops AS (SELECT sample_id, qseqid, min(depth) FILTER (WHERE NOT agreed) AS stop FROM steps GROUP BY sample_id, qseqid),
+assigned AS (
+  SELECT sample_id, qseqid, arg_max(taxon, depth) AS taxon FROM steps JOIN stops USING (sample_id, qseqid)
+  WHERE stop IS NULL OR depth < stop GROUP BY sample_id, qseqid
+), counts AS (
+  SELECT sample_id, coalesce(taxon, 0) AS taxon, count(*) AS n_reads
+  FROM (SELECT DISTINCT sample_id, qseqid FROM hits) r LEFT JOIN assigned USING (sample_id, qseqid) GROUP BY ALL
+)
+SELECT sample_id, CAST(taxon AS BIGINT) AS taxon, CAST(n_reads AS BIGINT) AS n_reads,
+       n_reads / sum(n_reads) OVER (PARTITION BY sample_id) AS fraction
+FROM counts
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metaprot.session import run_folder
 from metaprot.sources import sequences as seq
+from metaprot.sources.sinks import stored
 from metaprot.sources.tables import read_table
 
 
@@ -63,8 +65,10 @@ FROM h
 
 
 def fastq_to_fasta_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """FASTA records from paired reads, one output per isolate and mate (see ``write_fasta``)."""
-    return seq.fastq_to_fasta(read_table(spark, tables_dir, "fastq_lines"))
+    """Write paired reads as FASTA text, one folder per isolate and mate; return the records."""
+    records = stored(seq.fastq_to_fasta(read_table(spark, tables_dir, "fastq_lines")), "fasta-records")
+    seq.write_fasta(records, run_folder(spark, "fasta"))
+    return records
 
 
 FASTQ_TO_FASTA_EXPORT_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh path for one run's output, in the folder that every executor can reach."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"

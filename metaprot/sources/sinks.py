@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metaprot.session import run_folder
+
 
 def write_partitioned(
     df: DataFrame,
@@ -46,6 +48,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def stored(df: DataFrame, name: str, partition_cols: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a fresh folder called after ``name`` and return the stored copy.
+
+    What reads the result reads the files, so the work behind ``df`` runs once, and
+    filters on the partition and sort columns skip files.
+    """
+    path = run_folder(df.sparkSession, name)
+    if partition_cols:
+        write_partitioned(df, path, partition_cols, sort_by)
+    else:
+        df.write.option("compression", "zstd").parquet(path)
+    return read_partitioned(df.sparkSession, path, df.schema).select(*df.columns)
+
+
 def export_result(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
     """Write a query result as Parquet or as tab-separated text with a header."""
     out = df.coalesce(1) if single_file else df

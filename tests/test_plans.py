@@ -14,20 +14,20 @@ def _plan(df) -> str:
 
 
 def test_abundance_shuffles_twice(spark, sf001):
-    plan = _plan(sj.sample_abundance_build(spark, sf001))
+    plan = _plan(sj.sample_abundance_table(spark, sf001))
     # One hash shuffle for the per-read windows, one for the final aggregate.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(sample_id" in plan and "qseqid" in plan
 
 
 def test_weighting_windows_share_one_shuffle(spark, sf001):
-    plan = _plan(sj.weighted_hits(spark, sf001))
+    plan = _plan(sj.weighted_hits_table(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Window [") == 2
 
 
 def test_scan_prunes_columns_and_pushes_the_mapped_filter(spark, sf001):
-    df = sj.sample_abundance_build(spark, sf001)
+    df = sj.sample_abundance_table(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Not(EqualNullSafe(length,-1))]" in text or "EqualNullSafe(length,-1)" in text
     assert "pident" not in text and "mismatch" not in text
