@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaprot.functions.columns import go_term_list
+from metaprot.operators.joins import salted_join
 
 
 def taxon_lineages(lineage_rows: DataFrame) -> DataFrame:
@@ -77,9 +78,9 @@ def uniref50_multiplicity(id_mapping: DataFrame) -> DataFrame:
     )
 
 
-def annotate_go(abundance: DataFrame, go_map: DataFrame) -> DataFrame:
+def annotate_go(isolate_abundance: DataFrame, go_map: DataFrame) -> DataFrame:
     """Attach each listed term occurrence to abundance; every term gets the cluster's whole weight."""
-    return abundance.join(go_map, "sseqid")
+    return salted_join(go_map, isolate_abundance, "sseqid", "isolate")
 
 
 def go_abundance_per_isolate(isolate_abundance: DataFrame, id_mapping: DataFrame) -> DataFrame:

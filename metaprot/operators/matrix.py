@@ -32,7 +32,7 @@ def go_matrix(go_abundance: DataFrame, dominant: DataFrame) -> DataFrame:
     most), so they are broadcast to build each isolate's row in parallel.
     """
     terms = dominant.select("type", "go")
-    present = go_abundance.join(F.broadcast(terms), ["type", "go"], "left_semi")
+    present = go_abundance.join(terms, ["type", "go"], "left_semi")
     isolates = present.select("type", "isolate").distinct()
     cells = isolates.join(F.broadcast(terms), "type")
     return cells.join(present.select("type", "isolate", "go", F.col("sum_proportion").alias("value")),

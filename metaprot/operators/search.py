@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metaprot.functions.columns import go_term_list
 from metaprot.operators.annotation import accession_terms, distinct_cluster_terms
+from metaprot.operators.joins import salted_join
 from metaprot.operators.ranking import ordered_positions
 
 
@@ -56,7 +57,7 @@ def search_by_uniref50(abundance: DataFrame, id_mapping: DataFrame, uniref50: st
     members = id_mapping.where(F.col("uniref50") == F.lit(uniref50)).select(
         "uniprotkb_ac", F.col("uniref90").alias("sseqid")
     )
-    return abundance.join(members, "sseqid").select(
+    return salted_join(members, abundance, "sseqid", "sample_id").select(
         "sample_id", "uniprotkb_ac", "sseqid", "count_proteins", "sum_proportion"
     )
 
@@ -100,7 +101,7 @@ def search_by_go_keyed(
     matching accession once, however often the term is listed.
     """
     accessions = keyed_mapping.where(F.array_contains("go_terms", go)).select("cluster_key")
-    hits = keyed_abundance.join(accessions, "cluster_key")
+    hits = salted_join(accessions, keyed_abundance, "cluster_key", "sample_id")
     return hits.join(cluster_keys, "cluster_key").select(
         "sample_id", "sseqid", "count_proteins", "sum_proportion"
     )

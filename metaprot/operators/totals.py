@@ -86,3 +86,28 @@ def type_totals(abundance: DataFrame, id_mapping: DataFrame) -> DataFrame:
         "level", F.lit("uniref50")
     )
     return cluster.unionByName(go).unionByName(uniref50).select("type", "level", "total")
+
+
+def evidence_agreement(abundance: DataFrame, go_abundance: DataFrame) -> DataFrame:
+    """One row per isolate: weight, clusters and terms of each evidence type, and what both share.
+
+    A type's ``shared_fraction`` is the part of its weight on clusters that the isolate has in
+    both types; it is null for a type without rows, whose weight and counts are 0.
+    """
+    by_type = {t: F.when(F.col("type") == t, F.col("sum_proportion")) for t in ("assembled", "reads")}
+
+    def beside(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy("isolate", key).agg(*[F.sum(v).alias(t) for t, v in by_type.items()])
+
+    both = F.col("assembled").isNotNull() & F.col("reads").isNotNull()
+    counts = lambda name: [
+        *[F.count(t).alias(f"{t}_{name}") for t in by_type], F.count_if(both).alias(f"shared_{name}")
+    ]
+    shared = lambda t: F.coalesce(F.sum(F.when(both, F.col(t))), F.lit(0.0)) / F.sum(t)
+    clusters = beside(abundance, "sseqid").groupBy("isolate").agg(
+        *[F.coalesce(F.sum(t), F.lit(0.0)).alias(f"{t}_weight") for t in by_type],
+        *counts("clusters"),
+        *[shared(t).alias(f"{t}_shared_fraction") for t in by_type],
+    )
+    terms = beside(go_abundance, "go").groupBy("isolate").agg(*counts("terms"))
+    return clusters.join(terms, "isolate", "left").fillna(0, ["assembled_terms", "reads_terms", "shared_terms"])

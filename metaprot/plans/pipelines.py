@@ -13,11 +13,11 @@ re-running for some owners leaves the others untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from metaprot.operators.abundance import SAMPLE_KEYS, isolate_abundance, sample_abundance
+from metaprot.operators.abundance import SAMPLE_KEYS, build_isolate_abundance, sample_abundance
 from metaprot.operators.annotation import annotate_go, explode_go_terms, prepare_mapping, taxon_lineages
 from metaprot.operators.search import encode_mapping_keys
+from metaprot.operators.totals import evidence_agreement
 from metaprot.operators.weighting import filter_mapped, skip_excluded, weight_hits
 from metaprot.plans.export_jobs import write_isolate_summary
 from metaprot.plans.isolate_jobs import ISOLATE_MIN_PERCENT, IsolateInputs
@@ -30,6 +30,7 @@ from metaprot.schemas import (
     WEIGHTED_HIT_SCHEMA,
 )
 from metaprot.sources.hit_files import ingest_hit_lines
+from metaprot.sources.isolate_hits import combine_isolate_hits
 from metaprot.sources.sinks import read_partitioned, save_table, write_partitioned
 
 
@@ -90,36 +91,45 @@ def run_sample_pipeline(
     return paths
 
 
-def run_isolate_pipeline(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Run the isolate pipeline over the stored isolate tables and store its outputs.
+class _WrittenRun(IsolateInputs):
+    """Summaries over the abundance that a run has written."""
 
-    Abundance is written once (partitioned by type and isolate) and every summary reads
-    the stored copy, so the weighting runs once for all of them.
+    def __init__(self, abundance: DataFrame, id_mapping: DataFrame):
+        self._written, self._id_mapping = abundance, id_mapping
+
+    def abundance(self) -> DataFrame:
+        return self._written
+
+    def mapping(self) -> DataFrame:
+        return self._id_mapping
+
+
+def run_isolate_pipeline(
+    spark: SparkSession, assembled: DataFrame, reads: DataFrame, id_mapping: DataFrame, out_dir: str
+) -> dict[str, str]:
+    """Run the isolate pipeline and store its outputs under ``out_dir``; returns their paths by name.
+
+    ``assembled`` and ``reads`` hold hits as ``read_assembled_hits`` and ``read_read_hits`` give
+    them, or as stored tables. Abundance is written once (partitioned by type and isolate) and
+    every summary reads the stored copy, so the weighting runs once for all of them.
     """
     root = out_dir.rstrip("/")
-    inputs = IsolateInputs(spark, tables_dir)
     paths = {"abundance": f"{root}/abundance", "go_abundance": f"{root}/go_abundance", "summary": f"{root}/summary"}
-    hits = inputs.hits().select("type", "isolate", "qseqid", "sseqid", "bitscore")
-    weighted = weight_hits(hits, ("type", "isolate"), ISOLATE_MIN_PERCENT, False)
-    write_partitioned(isolate_abundance(weighted), paths["abundance"], ["type", "isolate"], ["sseqid"])
+    built = build_isolate_abundance(combine_isolate_hits(assembled, reads), ISOLATE_MIN_PERCENT)
+    write_partitioned(built, paths["abundance"], ["type", "isolate"], ["sseqid"])
     abundance = read_partitioned(spark, paths["abundance"], ISOLATE_ABUNDANCE_SCHEMA)
-    go_abundance = annotate_go(abundance, explode_go_terms(inputs.mapping())).select(
+    go_abundance = annotate_go(abundance, explode_go_terms(id_mapping)).select(
         "type", "isolate", "sseqid", "go", "sum_proportion"
     )
     write_partitioned(go_abundance, paths["go_abundance"], ["type", "isolate"], ["go"])
-
-    class StoredInputs(IsolateInputs):
-        def abundance(self) -> DataFrame:
-            return abundance
-
-    written = write_isolate_summary(StoredInputs(spark, tables_dir), paths["summary"])
-    paths.update({name: path for name, path in written})
-    return paths
+    written = write_isolate_summary(_WrittenRun(abundance, id_mapping), paths["summary"])
+    return paths | dict(written)
 
 
-def stored_go_abundance(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored GO abundance table with string partition columns."""
+def isolate_agreement(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Per isolate of a finished run, how far raw reads and assembly agree."""
     schema = "sseqid string, go string, sum_proportion double, type string, isolate string"
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(
-        "type", "isolate", "sseqid", "go", F.col("sum_proportion")
+    return evidence_agreement(
+        read_partitioned(spark, paths["abundance"], ISOLATE_ABUNDANCE_SCHEMA),
+        spark.read.schema(schema).parquet(paths["go_abundance"]),
     )

@@ -60,14 +60,17 @@ def _read_headed_tsv(spark: SparkSession, paths: str | Sequence[str], schema) ->
         .option("mode", "FAILFAST")
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
+    return df if "file_name" in df.columns else df.withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def read_assembled_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read headed ``{isolate}.tsv`` files of assembled-protein hits."""
+    """Read headed ``{isolate}.tsv`` files of assembled-protein hits.
+
+    A file too large for one piece can come as a folder ``file_name={isolate}.tsv``.
+    """
     return _read_headed_tsv(spark, paths, ASSEMBLED_HIT_SCHEMA)
 
 
 def read_read_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read headed ``{isolate}.tsv`` files of raw-read hits (with ``qstrand``)."""
+    """Read headed ``{isolate}.tsv`` files or folders of raw-read hits (with ``qstrand``)."""
     return _read_headed_tsv(spark, paths, READ_HIT_SCHEMA)

@@ -3,7 +3,8 @@
 ``spark.read.text`` loses line numbers. Each input split is read by one task in file
 order, so within a (file, split) the monotonically increasing id is consecutive; a
 small table of per-split counts, prefix-summed per file in split order, turns it into
-a 1-based line number. Compressed files are one split each; plain files may be split,
+a 1-based line number. That table has one row per split, so it is broadcast and the text
+itself is never shuffled. Compressed files are one split each; plain files may be split,
 and Hadoop's line reader gives a line that crosses a split boundary to the split it
 starts in, which keeps the numbering exact.
 """
@@ -38,7 +39,7 @@ def read_text_lines(
     offsets = splits.select(
         "file_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(offsets, ["file_path", "_block"])
+    numbered = raw.join(F.broadcast(offsets), ["file_path", "_block"])
     return numbered.select(
         "file_path",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),

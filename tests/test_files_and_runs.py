@@ -71,6 +71,13 @@ def test_text_lines_are_numbered_per_file(spark, scratch_dir):
     assert len(lines) == 800
 
 
+def test_numbering_lines_does_not_shuffle_the_text(spark, scratch_dir):
+    _write_lines(os.path.join(scratch_dir, "a.txt"), ["x", "y"], None)
+    plan = read_text_lines(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = plan[: plan.index("Exchange hashpartitioning")]
+    assert "BroadcastHashJoin" in shuffles and "SortMergeJoin" not in plan
+
+
 def test_fasta_files_round_trip(spark, odd, scratch_dir):
     for name, lines in _table_files(spark, odd, "fasta_lines", "file_name").items():
         _write_lines(os.path.join(scratch_dir, name), lines, None)
@@ -186,7 +193,8 @@ def test_stream_restart_gives_batch_result(spark, odd, scratch_dir):
 
 
 def test_isolate_pipeline_stores_tables(spark, sf001, scratch_dir):
-    paths = run_isolate_pipeline(spark, sf001, os.path.join(scratch_dir, "iso"))
+    tables = [read_table(spark, sf001, t) for t in ("assembled_hits", "read_hits", "id_mapping")]
+    paths = run_isolate_pipeline(spark, *tables, os.path.join(scratch_dir, "iso"))
     stored = spark.read.schema("sseqid string, sum_proportion double, type string, isolate string").parquet(
         paths["abundance"]
     )

@@ -91,3 +91,28 @@ def test_markers_belong_to_one_isolate(spark):
     )
     samples = spark.createDataFrame([("S1", "A", 2.0), ("S1", "B", 3.0)], "sample_id string, sseqid string, sum_proportion double")
     assert [tuple(r) for r in detect_by_markers(isolates, samples).collect()] == [("I1", "S1", 1, 1, 1.0, 2.0)]
+
+
+def test_agreement_of_reads_and_assembly(spark):
+    from metaprot.operators.totals import evidence_agreement
+
+    weights = [("assembled", "i", "A", 3.0), ("assembled", "i", "B", 1.0), ("reads", "i", "A", 5.0), ("reads", "j", "C", 2.0)]
+    terms = [("assembled", "i", "g1", 4.0), ("reads", "i", "g1", 5.0), ("reads", "i", "g2", 5.0)]
+    found = evidence_agreement(
+        spark.createDataFrame(weights, "type string, isolate string, sseqid string, sum_proportion double"),
+        spark.createDataFrame(terms, "type string, isolate string, go string, sum_proportion double"),
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        ("i", 4.0, 5.0, 2, 1, 1, 0.75, 1.0, 1, 2, 1),
+        ("j", 0.0, 2.0, 0, 1, 0, None, 0.0, 0, 0, 0),
+    ]
+
+
+def test_similarity_ignores_sample_size(spark):
+    from metaprot.operators.distances import profile_similarity
+
+    rows = [("a", "g1", 1.0), ("a", "g2", 3.0), ("b", "g1", 10.0), ("b", "g2", 30.0), ("c", "g2", 1.0), ("d", "g9", 1.0)]
+    pairs = profile_similarity(spark.createDataFrame(rows, "s string, go string, w double"), "s", "go", "w").collect()
+    assert sorted(map(tuple, pairs)) == [
+        ("a", "b", 2, 1.0), ("a", "c", 1, 0.75), ("a", "d", 0, 0.0), ("b", "c", 1, 0.75), ("b", "d", 0, 0.0), ("c", "d", 0, 0.0),
+    ]
