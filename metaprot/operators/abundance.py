@@ -6,8 +6,6 @@ even a cluster holding a large share of all hits shuffles one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +81,3 @@ def weighted_isolate_hits(isolate_hits: DataFrame, min_percent: float = 90) -> D
 def build_isolate_abundance(isolate_hits: DataFrame, min_percent: float = 90) -> DataFrame:
     hits = isolate_hits.select("type", "isolate", "qseqid", "sseqid", "bitscore")
     return isolate_abundance(weighted_isolate_hits(hits, min_percent))
-
-
-def owner_totals(abundance: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Total weight per owner; equals the number of reads with a kept hit."""
-    return abundance.groupBy(*keys).agg(F.sum("sum_proportion").alias("total"))

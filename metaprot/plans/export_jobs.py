@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaprot.operators.matrix import pivot_wide
-from metaprot.plans.isolate_jobs import IsolateInputs
+from metaprot.plans.isolate_jobs import IsolateInputs, export_matrices
 from metaprot.session import run_folder
 from metaprot.sources.sinks import export_result
 from metaprot.sources.tables import read_table
@@ -41,12 +40,7 @@ def write_isolate_summary(inputs: IsolateInputs, out_dir: str, fmt: str = "tsv")
             written.append((name, path))
         dist.unpersist()
     matrix = inputs.go_matrix().persist()
-    for evidence in ("assembled", "reads"):
-        name = f"go_matrix_{evidence}"
-        path = f"{root}/{name}"
-        cells = matrix.where(F.col("type") == evidence).select("isolate", "go", "value")
-        export_result(pivot_wide(cells), path, fmt)
-        written.append((name, path))
+    written += export_matrices(matrix, root, fmt)
     matrix.unpersist()
     return written
 

@@ -18,8 +18,10 @@ from metaprot.operators import stats as st
 from metaprot.operators import totals as tot
 from metaprot.operators.abundance import build_isolate_abundance, weighted_isolate_hits
 from metaprot.operators.annotation import annotate_go, explode_go_terms, go_abundance_per_isolate
+from metaprot.schemas import EVIDENCE_TYPES
+from metaprot.session import run_folder
 from metaprot.sources.isolate_hits import combine_isolate_hits
-from metaprot.sources.sinks import stored
+from metaprot.sources.sinks import export_result, stored
 from metaprot.sources.tables import read_table
 
 ISOLATE_MIN_PERCENT = 90
@@ -327,9 +329,22 @@ COVERAGE_RANKS_SQL = " UNION ALL ".join(
 )
 
 
+def export_matrices(cells: DataFrame, folder: str, fmt: str = "tsv") -> list[tuple[str, str]]:
+    """Write each type's matrix wide, one row per isolate and one column per term; returns names and paths."""
+    written = []
+    for evidence in EVIDENCE_TYPES:
+        name = f"go_matrix_{evidence}"
+        wide = mx.pivot_wide(cells.where(F.col("type") == evidence).select("isolate", "go", "value"))
+        export_result(wide, f"{folder}/{name}", fmt)
+        written.append((name, f"{folder}/{name}"))
+    return written
+
+
 def go_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Isolate x dominant-term weight per type, long form, absent cells NULL."""
-    return IsolateInputs(spark, tables_dir).go_matrix()
+    """Isolate x dominant-term weight per type, absent cells NULL: exported wide, returned long."""
+    cells = stored(IsolateInputs(spark, tables_dir).go_matrix(), "go-matrix")
+    export_matrices(cells, run_folder(spark, "wide-go-matrix"), "parquet")
+    return cells
 
 
 GO_MATRIX_SQL = f"""

@@ -73,14 +73,6 @@ ID_MAPPING_SCHEMA = T.StructType(
     ]
 )
 
-LINEAGE_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("taxid", T.LongType()),
-        T.StructField("i", T.IntegerType()),
-        T.StructField("lineage_taxid", T.LongType()),
-    ]
-)
-
 SAMPLE_ABUNDANCE_SCHEMA = T.StructType(
     [
         T.StructField("sample_id", T.StringType()),

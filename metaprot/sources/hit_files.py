@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metaprot.functions.columns import is_mapped, sample_id_from_path
-from metaprot.operators.weighting import skip_excluded
+from metaprot.functions.columns import sample_id_from_path
+from metaprot.operators.weighting import flag_mapped, skip_excluded
 from metaprot.schemas import HIT_COLUMNS, HIT_FIELDS
 from metaprot.sources.text_lines import read_text_lines
 
@@ -129,9 +129,7 @@ def rejection_reason() -> Column:
 
 def staged_hits(classified: DataFrame) -> DataFrame:
     """Valid lines as typed hits with ``mapped`` (false exactly when ``length = -1``)."""
-    return classified.where(F.col("valid")).select(
-        "file_path", "line_no", "sample_id", *HIT_COLUMNS, is_mapped("length").alias("mapped")
-    )
+    return flag_mapped(classified.where(F.col("valid")).select("file_path", "line_no", "sample_id", *HIT_COLUMNS))
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The UniProt ID mapping and the taxon lineage rows as files."""
+"""The UniProt ID mapping as files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaprot.schemas import ID_MAPPING_SCHEMA, LINEAGE_ROW_SCHEMA
+from metaprot.schemas import ID_MAPPING_SCHEMA
 
 
 def read_id_mapping(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -23,8 +23,3 @@ def read_id_mapping(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         .option("mode", "FAILFAST")
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-
-
-def read_lineage_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored ``(taxid, i, lineage_taxid)`` rows with their declared types."""
-    return spark.read.schema(LINEAGE_ROW_SCHEMA).parquet(path)

@@ -63,13 +63,13 @@ def stored(df: DataFrame, name: str, partition_cols: Sequence[str] = (), sort_by
 
 
 def export_result(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
-    """Write a query result as Parquet or as tab-separated text with a header."""
+    """Write a query result as Parquet or as tab-separated text with a header; text joins lists by commas."""
     out = df.coalesce(1) if single_file else df
     if fmt == "parquet":
         out.write.mode("overwrite").option("compression", "zstd").parquet(path)
     elif fmt in ("tsv", "csv"):
         sep = "\t" if fmt == "tsv" else ","
-        out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+        list_columns_as_text(out).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
     else:
         raise ValueError(f"unknown export format {fmt!r}; use 'parquet', 'tsv' or 'csv'")
 

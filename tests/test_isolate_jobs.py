@@ -7,7 +7,7 @@ import math
 import pytest
 
 from metaprot.plans import isolate_jobs as ij
-from tests.conftest import compare_with_sql, duck, rows_of
+from tests.conftest import compare_with_sql, rows_of
 
 CASES = [
     (ij.isolate_hits_ingest, ij.ISOLATE_HITS_SQL),
