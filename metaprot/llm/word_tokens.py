@@ -39,14 +39,25 @@ def word_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable
         known = state["words"]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        split = [(t or b"").lower().split() for t in texts]  # for bytes: A-Z and ASCII white space only
-        new = list(set(chain.from_iterable(split)).difference(known))
+        split = [(t or b"").split() for t in texts]  # for bytes: ASCII white space only
+        alike = {w: _lowered(w) for w in set(chain.from_iterable(split)).difference(known)}
+        new = list(set(alike.values()).difference(known))
         known.update(zip(new, _encode_words(state, new)))
+        known.update({w: known[low] for w, low in alike.items()})
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
 
+def _lowered(word: bytes) -> bytes:
+    """The word in lower case, if that cannot change its ids.
+
+    Special tokens, which begin with ``<|``, are found by their exact case, and some capitals
+    do not compose with a combining mark as their small letters do.
+    """
+    return word.lower() if word.isascii() and b"<|" not in word else word
+
+
 def _loaded(vocabulary: str) -> dict:
     import re
 

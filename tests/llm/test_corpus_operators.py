@@ -22,7 +22,7 @@ from metaprot.llm.simhash_pivots import drop_near_copies, fingerprint, near_copi
 from metaprot.llm.source_mix import leaf_budgets, mix_sources
 from metaprot.llm.token_archive import read_archive, write_archive
 from metaprot.llm.toxicity import clause_weight, learn_insults, toxicity_score
-from metaprot.llm.word_tokens import vocabulary_path
+from metaprot.llm.word_tokens import vocabulary_path, word_encoder
 
 # The operators' own column names appear in the input as well, to show that they don't clash.
 SCHEMA = "doc_id long, text string, lang string, source string, size long, kept string, position int, epoch string, row_key string"
@@ -99,6 +99,14 @@ def test_archive_holds_the_tokenizer_s_ids(spark, docs, scratch_dir):
     assert found == sorted((i or -1, ids) for (i, _), ids in zip(_texts(), _true_ids([t or "" for _, t in _texts()])))
 
 
+def test_ids_keep_to_the_case_of_special_tokens_and_marked_letters(spark):
+    # Invented texts: special tokens in other cases, and capitals with a combining mark.
+    texts = ["<|ENDOFTEXT|> a", "x<|EndOfText|>", "<|endoftext|>", "<|StartOfText|>y", "THE The the", "GRÖSSE Größe"]
+    texts += [f"{c}{mark} {c.lower()}{mark}" for c, mark in zip("HJTWY", "\u0331\u030c\u0308\u030a\u030a")]
+    encoded = word_encoder(spark)([t.encode() for t in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [ids[:-1] for ids in _true_ids(texts)]
+
+
 def test_packing_places_every_id_once(unique):
     rows = pack_documents(unique).collect()
     true = {i: ids for (i, _), ids in zip(_pairs(unique), _true_ids([t for _, t in _pairs(unique)]))}
