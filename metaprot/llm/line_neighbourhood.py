@@ -19,8 +19,9 @@ from metaprot.llm.rows import new_path, row_key
 if TYPE_CHECKING:
     import numpy as np
 
-#: Shorter lines only count as repeated if they are equal.
-MIN_WORDS = 8
+#: From this length of the longer line on, one edited word leaves four fifths of it or more as they were.
+#: Shorter lines that differ in a word say different things; they only count as repeated if they are equal.
+MIN_WORDS = 5
 LAST_ID = 2**63 - 1
 MULTIPLIER = 0x9E3779B97F4A7C15
 WHOLE = -1
@@ -29,12 +30,13 @@ WHOLE = -1
 def half_keys(words: list[bytes]) -> list[int]:
     """Hashes of halves that a line shares with every line one edited word away.
 
-    The shorter line of a pair has ``n`` words; both give the keys for that ``n``.
+    The shorter line of a pair has ``n`` words; both give the keys for that ``n``. Lines of
+    ``MIN_WORDS - 1`` words only pair with longer ones.
     """
     from xxhash import xxh3_64_intdigest
 
     keys = []
-    for n in (len(words), len(words) - 1):
+    for n in range(max(len(words) - 1, MIN_WORDS - 1), len(words) + 1):
         half = n // 2
         for side, part in enumerate((words[:half], words[len(words) - (n - half):])):
             keys.append(xxh3_64_intdigest(b" ".join(part), 2 * n + side) - 2**63)
@@ -52,7 +54,7 @@ def list_lines(batches: Iterator) -> Iterator:
         for at, key, text in zip(*(c.to_pylist() for c in batch.columns)):
             for number, line in enumerate((text or b"").split(b"\n")):
                 if words := line.split():
-                    halves = half_keys(words) if len(words) >= MIN_WORDS else None
+                    halves = half_keys(words) or None
                     rows.append((xxh3_128_digest(b" ".join(words)), at, key, number, halves))
         if rows:
             types = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
@@ -60,7 +62,10 @@ def list_lines(batches: Iterator) -> Iterator:
 
 
 def variants(words: list[bytes]) -> np.ndarray:
-    """Hashes of a line without its i-th word, for each i, and of the whole line at the end."""
+    """Hashes of a line without its i-th word, for each i, and of the whole line at the end.
+
+    Lines under ``MIN_WORDS`` words give the last one alone.
+    """
     import numpy as np
     from xxhash import xxh3_64_intdigest
 
@@ -69,7 +74,7 @@ def variants(words: list[bytes]) -> np.ndarray:
     powers = np.cumprod(np.r_[np.uint64(1), np.full(n, MULTIPLIER, np.uint64)], dtype=np.uint64)
     kept = np.r_[np.uint64(0), np.cumsum(hashes * powers[1:], dtype=np.uint64)]
     moved = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1], dtype=np.uint64)]
-    return np.r_[kept[:-1] + (moved[-1] - moved[1:]), kept[-1]]
+    return np.r_[kept[:-1] + (moved[-1] - moved[1:]), kept[-1]][0 if n >= MIN_WORDS else n :]
 
 
 def emit_variants(batches: Iterator) -> Iterator:
@@ -111,8 +116,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document, which of its lines an earlier line of the corpus makes superfluous.
 
     Lines come in the order of ``doc_id``, then ``row_key``, then their number. A line is
-    dropped if an earlier one has the same words, or, from ``MIN_WORDS`` words on, is one
-    edited word away (whether or not that one is dropped itself). Lines without words stay.
+    dropped if an earlier one has the same words, or is one edited word away and the longer of
+    the two has ``MIN_WORDS`` words (whether or not that one is dropped itself). Lines without
+    words stay.
 
     Returns ``doc_id, row_key, n_lines, copies, near_copies`` for each row with lines that have
     words; the last two list line numbers from 0. ``doc_id`` must be an integer; null ids

@@ -223,12 +223,21 @@ def test_repeated_lines(unique):
             if words in seen:
                 copies.append(k)
                 continue
-            if len(words) >= 8 and any(len(s) >= 8 and one_edit_apart(words, s) for s in seen):
+            if any(max(len(words), len(s)) >= 5 and one_edit_apart(words, s) for s in seen):
                 near.append(k)
             seen.append(words)
         assert got.get(i, (0, [], [])) == (n, copies, near)
 
 
+def test_short_lines_repeat_up_to_one_word(spark):
+    texts = [
+        "Sign up for our free newsletter\nread the full story\nabout us", "Sign up for our newsletter\ncontact us",
+        "read the full story here\nread the whole story", "Read all of it now\nSign up to our newsletter",
+    ]
+    rows = repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["near_copies"] for r in rows} == {0: [], 1: [0], 2: [0], 3: [1]}
+
+
 def test_quality_counts_and_verdicts(spark):
     prose = "The river ran past the old mill and on to the sea where boats lay in the sun all day long. " * 1
     rows = [
