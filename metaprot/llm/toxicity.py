@@ -130,15 +130,19 @@ def toxicity_score(insults: dict[str, float]) -> Callable[[str], Column]:
     lengths = [n for n in STEM_LENGTHS if n]
 
     def classify(word: str) -> tuple[str, float] | None:
-        plain = word.strip("\"'()[]{},").lower()
-        found = [weights[k] for k in (plain, *(plain[:n] + "*" for n in lengths if len(plain) > n)) if k in weights]
-        return ("i", max(found)) if found else classes.get(plain)
+        found = [weights[k] for k in (word, *(word[:n] + "*" for n in lengths if len(word) > n)) if k in weights]
+        return ("i", max(found)) if found else classes.get(word)
 
     class Symbols(dict):
-        def __missing__(self, word: str):
+        """What a piece between white space adds to its clause, and whether the clause ends with it."""
+
+        def __missing__(self, piece: str):
             if len(self) > 500_000:
                 self.clear()
-            found = self[word] = classify(word.rstrip(CLAUSE_ENDS))
+            words = "".join(c if c.isalpha() else " " for c in piece.lower()).split()  # runs of letters, as learned
+            tail = piece[max((i for i, c in enumerate(piece, 1) if c.isalnum()), default=0) :]
+            found = [m for m in map(classify, words) if m], any(c in CLAUSE_ENDS for c in tail)
+            self[piece] = found = found if any(found) else None
             return found
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -147,23 +151,13 @@ def toxicity_score(insults: dict[str, float]) -> Callable[[str], Column]:
         symbols = Symbols()
 
         def of(text: str | None) -> float:
-            total = 0.0
-            words = (text or "").replace("\n", " . ").split()
-            marks = [symbols[w] for w in words]
-            hits = [i for i, m in enumerate(marks) if m and m[0] in "ih"]
-            done = -1
-            for i in hits:
-                if i <= done:
-                    continue
-                start = i
-                while start > done + 1 and words[start - 1][-1] not in CLAUSE_ENDS:
-                    start -= 1
-                end = i
-                while end < len(words) - 1 and words[end][-1] not in CLAUSE_ENDS:
-                    end += 1
-                total += clause_weight([m for m in marks[start : end + 1] if m])
-                done = end
-            return 1 - math.exp(-total)
+            total, clause = 0.0, []
+            for found in filter(None, map(symbols.__getitem__, (text or "").replace("\n", " . ").split())):
+                clause += found[0]
+                if found[1] and clause:
+                    total += clause_weight(clause)
+                    clause = []
+            return 1 - math.exp(-total - clause_weight(clause))
 
         for batch in texts:
             yield pd.Series([of(t) for t in batch], dtype="float64")

@@ -283,6 +283,14 @@ def test_toxicity_learns_what_marks_toxic_texts(spark):
     assert all((r["s"] >= 0.5) == bool(r["toxic"]) for r in docs.withColumn("s", score("text")).collect())
 
 
+def test_insults_count_whatever_marks_surround_them(spark):
+    # Invented insults; the last two texts differ in where the first clause ends.
+    texts = ["You scum***", "you idiot###", 'He said no. "You idiot!"', "Tu parles d'idiot", "he is not here!\" idiot you", "he is not here idiot you"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string").orderBy("doc_id")
+    scores = [r["s"] for r in docs.select(toxicity_score({})("text").alias("s")).collect()]
+    assert min(scores[:5]) >= 0.5 > scores[5]
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     write_archive(none, scratch_dir + "/archive")
