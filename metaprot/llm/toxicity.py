@@ -22,6 +22,9 @@ TARGETS = (
     "tu te toi ton ta vous votre vos il elle ils elles "
     "tú ti tus usted ustedes él ella ellos ellas"
 ).split()
+#: Targets that are no object of a threat, and those that may stand before its verb.
+SUBJECTS = "he she they du tu il ils tú".split()
+OBJECTS = "dich dir euch sie te toi vous ti".split()
 NEGATIONS = "not never no nobody nicht nie kein keine pas jamais aucun nunca jamás ningún".split()
 REPORTS = (
     "said says wrote quoted reported called claims "
@@ -37,8 +40,10 @@ CLAUSE_ENDS = ".!?;:"
 
 #: What a transducer does to the weight of the next insult or threat in the clause, by symbol.
 TARGETED, NEGATED, REPORTED = 1.5, 0.4, 0.5
-#: A threat counts with a target only.
-THREAT_WEIGHT = 1.0
+#: Weight of words that no labelled text confirms: they pass 0.5 with a target only, since clean texts have them too.
+UNCONFIRMED = 0.5
+#: After so many words, half of an unconfirmed match is forgotten.
+FADING_WORDS = 25
 
 #: Labelled documents that the lexicon is learned from, at most.
 LABELLED_DOCS = 20_000
@@ -53,19 +58,24 @@ def clause_weight(symbols: list[tuple[str, float]]) -> float:
     """Run one clause, as ``(symbol, weight)`` pairs, through the composed transducers.
 
     Symbols: ``i`` insult, ``h`` threat, ``t`` target, ``n`` negation, ``r`` reported speech.
-    The state is what has been read: negation holds for the next match, a target and reported
-    speech for the whole clause. Insults without a target count once; threats need one.
+    Targets are ``s`` if they can only be a subject and ``o`` if they may be an object before
+    the verb. The state is what has been read: negation holds for the next match, a target and
+    reported speech for the whole clause. Insults without a target count once; threats need
+    one, and it only adds to their weight as their object ("burn them", not "they burn wood").
     """
-    targeted = any(s == "t" for s, _ in symbols)
+    targeted = any(s in "tso" for s, _ in symbols)
+    first_object = next((i for i, (s, _) in enumerate(symbols) if s == "o"), len(symbols))
+    last_object = max((i for i, (s, _) in enumerate(symbols) if s in "to"), default=-1)
     reported = negated = False
     total = 0.0
-    for symbol, weight in symbols:
+    for i, (symbol, weight) in enumerate(symbols):
         if symbol == "n":
             negated = True
         elif symbol == "r":
             reported = True
         elif symbol == "i" or symbol == "h" and targeted:
-            total += weight * (TARGETED if targeted else 1) * (NEGATED if negated else 1) * (REPORTED if reported else 1)
+            aimed = targeted if symbol == "i" else first_object < i or i < last_object
+            total += weight * (TARGETED if aimed else 1) * (NEGATED if negated else 1) * (REPORTED if reported else 1)
             negated = False
     return total
 
@@ -118,15 +128,17 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_docs: int = LABELLED_D
 def toxicity_score(insults: dict[str, float]) -> Callable[[str], Column]:
     """A column function from a text to its score, from 0 (nothing matched) to 1.
 
-    ``insults`` adds to the words of ``INSULTS`` and overrides their weight of 1.
+    ``insults`` adds to the words of ``INSULTS`` and overrides their weight of ``UNCONFIRMED``.
     The score is ``1 - exp(-w)`` for the summed weight of all clauses; an insult with the
-    lexicon's usual odds passes 0.5 by itself, a negated or reported one does not. A null or
-    text without matches scores 0.
+    lexicon's usual odds passes 0.5 by itself, a negated or reported one does not. Clauses with
+    unconfirmed words alone add up where they stand close together, and the worst such place
+    counts, so that a long text gathers nothing from single words far apart. A null or text
+    without matches scores 0.
     """
     usual = sorted(insults.values())[len(insults) // 2] if insults else 1.0
-    classes = {w: ("t", 0.0) for w in TARGETS} | {w: ("n", 0.0) for w in NEGATIONS}
-    classes |= {w: ("r", 0.0) for w in REPORTS} | {w: ("h", THREAT_WEIGHT) for w in THREATS}
-    weights = dict.fromkeys(INSULTS, 1.0) | {entry: min(1.5, max(0.8, odds / usual)) for entry, odds in insults.items()}
+    classes = {w: (s, 0.0) for s, ws in zip("tsonr", (TARGETS, SUBJECTS, OBJECTS, NEGATIONS, REPORTS)) for w in ws}
+    classes |= {w: ("h", UNCONFIRMED) for w in THREATS}
+    weights = dict.fromkeys(INSULTS, UNCONFIRMED) | {entry: min(1.5, max(0.8, odds / usual)) for entry, odds in insults.items()}
     lengths = [n for n in STEM_LENGTHS if n]
 
     def classify(word: str) -> tuple[str, float] | None:
@@ -151,13 +163,22 @@ def toxicity_score(insults: dict[str, float]) -> Callable[[str], Column]:
         symbols = Symbols()
 
         def of(text: str | None) -> float:
-            total, clause = 0.0, []
-            for found in filter(None, map(symbols.__getitem__, (text or "").replace("\n", " . ").split())):
+            total = near = worst = 0.0
+            last, clause = 0, []
+            pieces = f"{text or ''}\n".replace("\n", " . ").split()
+            for place, found in enumerate(map(symbols.__getitem__, pieces)):
+                if not found:
+                    continue
                 clause += found[0]
                 if found[1] and clause:
-                    total += clause_weight(clause)
+                    weight = clause_weight(clause)
+                    if any(w > UNCONFIRMED for _, w in clause):
+                        total += weight
+                    elif weight:
+                        near = near * 0.5 ** ((place - last) / FADING_WORDS) + weight
+                        last, worst = place, max(worst, near)
                     clause = []
-            return 1 - math.exp(-total - clause_weight(clause))
+            return 1 - math.exp(-total - worst)
 
         for batch in texts:
             yield pd.Series([of(t) for t in batch], dtype="float64")

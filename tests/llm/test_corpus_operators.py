@@ -291,6 +291,16 @@ def test_insults_count_whatever_marks_surround_them(spark):
     assert min(scores[:5]) >= 0.5 > scores[5]
 
 
+def test_single_unconfirmed_words_do_not_make_a_text_toxic(spark):
+    filler = "The river ran past the old mill and on to the sea. " * 6
+    clean = ["The garbage is collected on Monday.", "La basura sale el lunes.", "In winter they burn wood.", (filler + "Put the trash out. ") * 20]
+    toxic = ["You are garbage.", "I will kill you.", "Ich werde dich umbringen.", "Idiot! Moron! Scum!", filler * 20 + "You are trash."]  # made up for this test
+    docs = spark.createDataFrame([*enumerate(clean + toxic)], "doc_id int, text string").orderBy("doc_id")
+    scores = [r["s"] for r in docs.select(toxicity_score({})("text").alias("s")).collect()]
+    assert [s >= 0.5 for s in scores] == [False] * len(clean) + [True] * len(toxic)
+    assert docs.where("doc_id = 3").select(toxicity_score({"trash": 5.0})("text")).first()[0] > 0.9
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     write_archive(none, scratch_dir + "/archive")
