@@ -1,27 +1,31 @@
 """The corpus operators over stored tables: functions of ``(spark, tables_dir)``.
 
-Tables: ``documents`` (``doc_id, text, lang, source``) and, for toxicity, ``labels`` (``doc_id,
-toxic``).
+Tables: ``documents`` (``doc_id, text, lang, source``), ``labels`` (``doc_id, toxic``) for toxicity,
+``benchmark`` (``item_id, text``) for contamination and ``embeddings`` (``vec_id, embedding, label``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaprot.llm.benchmark_overlap import benchmark_passages
 from metaprot.llm.content_sort import copy_groups
 from metaprot.llm.harmonic_packing import pack_documents
 from metaprot.llm.line_neighbourhood import repeated_lines
 from metaprot.llm.line_quality import score_lines
 from metaprot.llm.repeated_passages import remove_repeated_passages
-from metaprot.llm.rows import new_path
+from metaprot.llm.rows import new_path, size_checked
 from metaprot.llm.sharding import assign_shards
 from metaprot.llm.simhash_pivots import near_copies
 from metaprot.llm.source_mix import mix_sources, token_estimate
 from metaprot.llm.token_archive import read_archive, write_archive
 from metaprot.llm.toxicity import held_out, learn_insults, toxicity_score
+from metaprot.llm.vector_codes import compress_vectors
+from metaprot.session import shared_dir
 
 SHARDS = 40
 
@@ -103,3 +107,30 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return remove_repeated_passages(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, how many of its words lie in benchmark passages, and whose they are."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return benchmark_passages(documents(spark, tables_dir), items).select(
+        "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (covered > 0).alias("contaminated"),
+    )
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for each vector, with its error and that of its label."""
+    coded, books = compress_vectors(embeddings(spark, tables_dir))
+    shared_dir(spark)
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(size_checked(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
