@@ -34,11 +34,13 @@ from metaprot.operators.weighting import (
     top_percent_filter,
     weight_hits,
 )
+from metaprot.plans.incremental import load_by_month, pending_sample_files, run_incremental
 from metaprot.schemas import HIT_COLUMNS
-from metaprot.session import run_folder
+from metaprot.session import lasting_folder, run_folder
+from metaprot.sources.abundance_store import AbundanceStore
 from metaprot.sources.hit_files import ingest_hit_lines
-from metaprot.sources.sinks import save_table, stored, write_partitioned
-from metaprot.sources.tables import read_table
+from metaprot.sources.sinks import save_table, stored
+from metaprot.sources.tables import read_table, tables_version
 
 DEFAULT_MIN_PERCENT = 90
 SERVING_TABLE = "Protein_abundance"
@@ -90,11 +92,18 @@ GROUP BY sample_id, sseqid
 
 
 def sample_hits_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed hit rows from raw hit-file lines of non-excluded samples, stored by sample."""
+    """Typed hit rows from raw hit-file lines of non-excluded samples, stored by sample.
+
+    Invalid lines are stored beside them, with what is wrong with each.
+    """
+    return ingest_tables(spark, tables_dir)[0]
+
+
+def ingest_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored hit rows and the stored invalid lines of a delivery."""
     lines = read_table(spark, tables_dir, "hit_lines")
-    files = read_table(spark, tables_dir, "sample_files")
-    staged, _ = ingest_hit_lines(lines, files)
-    return stored(staged, "staged-hits", ["sample_id"], ["file_path", "line_no"])
+    staged, invalid = ingest_hit_lines(lines, read_table(spark, tables_dir, "sample_files"))
+    return stored(staged, "staged-hits", ["sample_id"], ["file_path", "line_no"]), stored(invalid, "quarantined-lines")
 
 
 def hit_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,8 +362,6 @@ FROM ({SAMPLE_ABUNDANCE_SQL}) a
 
 def pending_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered sample files that are not excluded and not yet processed."""
-    from metaprot.plans.incremental import pending_sample_files
-
     return pending_sample_files(read_table(spark, tables_dir, "sample_files"))
 
 
@@ -364,12 +371,14 @@ WHERE NOT excluded AND processed_at IS NULL
 """
 
 
-def sample_abundance_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add the pending samples to a new store, record them as processed, and return its rows."""
-    from metaprot.plans.incremental import run_incremental
+def sample_abundance_incremental(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Add the pending samples to ``store``, unless it holds them already, and return their rows.
 
+    By default, the store belongs to these tables and lasts: a second run finds its samples done.
+    """
     hits, files = _hits(spark, tables_dir)
-    return run_incremental(spark, hits, files, run_folder(spark, "abundance-store"), DEFAULT_MIN_PERCENT)
+    store = store or lasting_folder(spark, "sample-abundance", tables_version(spark, tables_dir, "sample_hits", "sample_files"))
+    return run_incremental(spark, hits, files, store, DEFAULT_MIN_PERCENT)
 
 
 SAMPLE_ABUNDANCE_INCREMENTAL_SQL = f"""
@@ -378,6 +387,35 @@ WHERE a.sample_id IN (SELECT sample_id FROM sample_files WHERE NOT excluded AND
 """
 
 
+def abundance_store_growth(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load all delivered samples into ``store`` month by month; what each month added to it.
+
+    By default, the store belongs to these tables and lasts.
+    """
+    hits, files = _hits(spark, tables_dir)
+    store = store or lasting_folder(spark, "monthly-abundance", tables_version(spark, tables_dir, "sample_hits", "sample_files"))
+    return load_by_month(spark, hits, files, store, DEFAULT_MIN_PERCENT)
+
+
+ABUNDANCE_STORE_GROWTH_SQL = f"""
+WITH a AS (
+  SELECT a.*, CAST(date_trunc('month', f.delivered_at) AS DATE) AS month
+  FROM ({SAMPLE_ABUNDANCE_SQL}) a JOIN sample_files f USING (sample_id)
+), c AS (SELECT *, month = min(month) OVER (PARTITION BY sseqid) AS is_new FROM a),
+m AS (
+  SELECT month, count(DISTINCT sample_id) AS samples_added, count(DISTINCT sseqid) FILTER (WHERE is_new) AS clusters_added,
+         coalesce(sum(sum_proportion) FILTER (WHERE is_new), 0) / sum(sum_proportion) AS new_weight_fraction,
+         sum(sum_proportion) AS weight
+  FROM c GROUP BY month
+)
+SELECT month, samples_added, clusters_added, new_weight_fraction,
+       CAST(sum(samples_added) OVER (ORDER BY month) AS BIGINT) AS n_samples,
+       CAST(sum(clusters_added) OVER (ORDER BY month) AS BIGINT) AS n_clusters,
+       sum(weight) OVER (ORDER BY month) AS sum_proportion
+FROM m
+"""
+
+
 def staged_sample_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hit of the non-excluded samples with its read's key and ``mapped``, stored by sample."""
     hits, files = _hits(spark, tables_dir)
@@ -398,16 +436,14 @@ FROM sample_hits h JOIN ({READ_KEYS_SQL}) k ON k.sample_id = h.sample_id AND k.q
 def incoming_delivery_run(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Take raw hit lines to stored abundance and report, per sample, what came in and was kept.
 
-    Abundance goes to ``store`` (default: a fresh folder), where only the partitions of the
-    delivered samples are replaced.
+    Abundance goes to the ``AbundanceStore`` at ``store`` (default: a fresh one), where it replaces
+    what the delivered samples had, even if nothing of them is kept.
     """
-    lines = read_table(spark, tables_dir, "hit_lines")
-    staged, invalid = ingest_hit_lines(lines, read_table(spark, tables_dir, "sample_files"))
-    staged = stored(staged, "staged-hits", ["sample_id"], ["file_path", "line_no"])
-    invalid = stored(invalid, "quarantined-lines")
+    staged, invalid = ingest_tables(spark, tables_dir)
     hits = filter_mapped(staged).select("sample_id", "qseqid", "sseqid", "bitscore")
     kept = stored(weight_hits(hits, SAMPLE_KEYS, DEFAULT_MIN_PERCENT, True), "weighted-hits", ["sample_id"], ["sseqid"])
-    write_partitioned(sample_abundance(kept), store or run_folder(spark, "abundance"), ["sample_id"], ["sseqid"])
+    delivered = staged.select("sample_id").union(invalid.select(sample_id_from_path("file_path"))).distinct()
+    AbundanceStore(spark, store or run_folder(spark, "abundance")).add(delivered, sample_abundance(kept))
 
     reads = staged.groupBy("sample_id", "qseqid").agg(
         F.count("*").alias("n"), F.max(F.col("mapped").cast("long")).alias("mapped")

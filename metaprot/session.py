@@ -62,3 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh path for one run's output, in the folder that every executor can reach."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def lasting_folder(spark: SparkSession, name: str, version: str) -> str:
+    """A path in the warehouse location that is the same for every session."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{version}"

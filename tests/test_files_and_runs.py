@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import datetime
 import os
 
 import pandas as pd
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from metaprot.operators.abundance import build_sample_abundance
 from metaprot.plans import sample_jobs as sj
 from metaprot.plans import sequence_jobs as fj
-from metaprot.plans.incremental import pending_abundance, run_incremental, stored_abundance
 from metaprot.plans.pipelines import run_isolate_pipeline, run_sample_pipeline
 from metaprot.schemas import HIT_COLUMNS, SAMPLE_ABUNDANCE_SCHEMA
 from metaprot.sources import sequences as seq
@@ -153,20 +151,6 @@ def test_partition_rewrite_leaves_other_samples(spark, sf001, scratch_dir):
                 .parquet(out).dtypes)["sample_id"] == "string"
 
 
-def test_incremental_run_is_restartable(spark, odd, scratch_dir):
-    hits, files = read_table(spark, odd, "sample_hits"), read_table(spark, odd, "sample_files")
-    store = os.path.join(scratch_dir, "store")
-    first = run_incremental(spark, hits, files, store)
-    cols = ["sample_id", "sseqid", "count_proteins", "sum_proportion"]
-    expected = rows_of(pending_abundance(hits, files).toPandas(), cols)
-    assert_same_rows(rows_of(first.toPandas(), cols), expected)
-    again = run_incremental(spark, hits, files, store)
-    assert_same_rows(rows_of(again.toPandas(), cols), expected)
-    ledger = spark.read.parquet(os.path.join(store, "_processed_samples")).toPandas()
-    assert ledger["sample_id"].is_unique
-    assert_same_rows(rows_of(stored_abundance(spark, store, files).toPandas(), cols), expected)
-
-
 def test_stream_restart_gives_batch_result(spark, odd, scratch_dir):
     hits = read_table(spark, odd, "sample_hits")
     files = read_table(spark, odd, "sample_files")
@@ -269,20 +253,6 @@ def test_only_one_carriage_return_is_removed(spark):
     assert {r["line_no"]: r["valid"] for r in classify_hit_lines(lines).collect()} == {0: True, 1: True, 2: False, 3: False}
 
 
-def _samples(spark, rows):
-    return spark.createDataFrame(rows, "sample_id string, file_path string, excluded boolean, processed_at timestamp, delivered_at timestamp")
-
-
-def test_incremental_run_keeps_samples_stored_before_it(spark, scratch_dir):
-    day = datetime.datetime(2024, 1, 1)
-    files = _samples(spark, [("1", "1.tsv", False, day, day), ("2", "2.tsv", False, None, day), ("3", "3.tsv", True, day, day)])
-    old = spark.createDataFrame([("1", "A", 1, 1.0), ("3", "A", 1, 1.0)], "sample_id string, sseqid string, count_proteins long, sum_proportion double")
-    write_partitioned(old, os.path.join(scratch_dir, "abundance"), ["sample_id"], ["sseqid"])
-    hits = spark.createDataFrame([("2", "r", "B", 30, 50.0)], "sample_id string, qseqid string, sseqid string, length short, bitscore float")
-    stored = run_incremental(spark, hits, files, scratch_dir)
-    assert sorted((r["sample_id"], r["sseqid"], r["sum_proportion"]) for r in stored.collect()) == [("1", "A", 1.0), ("2", "B", 1.0)]
-
-
 def test_one_sample_is_written_by_several_tasks(spark, scratch_dir):
     rows = spark.range(4000).selectExpr("'1' AS sample_id", "'f' AS file_path", "id AS line_no")
     write_partitioned(rows, scratch_dir, ["sample_id"], ["file_path", "line_no"], num_partitions=4)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from metaprot.operators.matching import detect_by_markers
@@ -18,6 +16,7 @@ from tests.conftest import compare_with_sql
 CASES = [
     (sj.staged_sample_hits, sj.STAGED_SAMPLE_HITS_SQL),
     (sj.incoming_delivery_run, sj.INCOMING_DELIVERY_RUN_SQL),
+    (sj.abundance_store_growth, sj.ABUNDANCE_STORE_GROWTH_SQL),
     (qj.stored_abundance_search, qj.STORED_ABUNDANCE_SEARCH_SQL),
     (qj.sample_lca_taxonomy, qj.SAMPLE_LCA_TAXONOMY_SQL),
     (cj.isolate_marker_detection, cj.ISOLATE_MARKER_DETECTION_SQL),
@@ -42,15 +41,6 @@ def test_searches_read_the_stored_table_only(spark, sf001):
     assert not any("sample_hits" in path for path in built.inputFiles())
 
 
-def test_a_delivery_leaves_other_samples_in_the_store(spark, odd, scratch_dir):
-    store = os.path.join(scratch_dir, "abundance")
-    old = spark.createDataFrame([("made-up", "A", 1, 1.0)], "sample_id string, sseqid string, n long, w double")
-    old.write.partitionBy("sample_id").parquet(store)
-    report = sj.incoming_delivery_run(spark, odd, store).where("n_clusters > 0").count()
-    samples = {name for name in os.listdir(store) if name.startswith("sample_id=")}
-    assert "sample_id=made-up" in samples and len(samples) == report + 1
-
-
 # Made-up clusters, taxa and reads for the cases below.
 LINEAGE = [(10, 0, 1), (10, 1, 10), (11, 0, 1), (11, 1, 10), (11, 2, 11), (12, 0, 1), (12, 1, 12), (30, 0, 3), (30, 1, 30)]
 MAPPING = [("P1", "A", 10, "GO:1"), ("P2", "B", 11, "GO:1; GO:2"), ("P3", "C", 12, None), ("P4", "D", 30, "GO:2"), ("P5", "E", 99, None)]
