@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaprot.functions.columns import go_term_list
-from metaprot.operators.joins import salted_join
+from metaprot.operators.joins import spread_join
 
 
 def taxon_lineages(lineage_rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def uniref50_multiplicity(id_mapping: DataFrame) -> DataFrame:
 
 def annotate_go(isolate_abundance: DataFrame, go_map: DataFrame) -> DataFrame:
     """Attach each listed term occurrence to abundance; every term gets the cluster's whole weight."""
-    return salted_join(go_map, isolate_abundance, "sseqid", "isolate")
+    return spread_join(go_map, isolate_abundance, "sseqid", "isolate")
 
 
 def go_abundance_per_isolate(isolate_abundance: DataFrame, id_mapping: DataFrame) -> DataFrame:

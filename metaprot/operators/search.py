@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metaprot.functions.columns import go_term_list
 from metaprot.operators.annotation import accession_terms, distinct_cluster_terms
-from metaprot.operators.joins import salted_join
+from metaprot.operators.joins import spread_join
 from metaprot.operators.ranking import ordered_positions
 
 
@@ -57,7 +57,7 @@ def search_by_uniref50(abundance: DataFrame, id_mapping: DataFrame, uniref50: st
     members = id_mapping.where(F.col("uniref50") == F.lit(uniref50)).select(
         "uniprotkb_ac", F.col("uniref90").alias("sseqid")
     )
-    return salted_join(members, abundance, "sseqid", "sample_id").select(
+    return spread_join(members, abundance, "sseqid", "sample_id").select(
         "sample_id", "uniprotkb_ac", "sseqid", "count_proteins", "sum_proportion"
     )
 
@@ -92,19 +92,18 @@ def encode_mapping_keys(id_mapping: DataFrame, abundance: DataFrame):
     return keys, keyed_mapping, keyed_abundance, cluster_keys
 
 
-def search_by_go_keyed(
-    keyed_abundance: DataFrame, keyed_mapping: DataFrame, cluster_keys: DataFrame, go: str
-) -> DataFrame:
-    """GO search on integer keys: an abundance row repeats once per matching accession.
+def search_by_go_keyed(keyed_abundance: DataFrame, keyed_mapping: DataFrame, go: str) -> DataFrame:
+    """GO search on ``cluster_key``: an abundance row repeats once per matching accession.
 
     The keyed mapping has one row per accession, so filtering it on the term selects each
-    matching accession once, however often the term is listed.
+    matching accession once, however often the term is listed. Accessions are counted before
+    the join, so each abundance row is joined once and repeated where it lies.
     """
-    accessions = keyed_mapping.where(F.array_contains("go_terms", go)).select("cluster_key")
-    hits = salted_join(accessions, keyed_abundance, "cluster_key", "sample_id")
-    return hits.join(cluster_keys, "cluster_key").select(
-        "sample_id", "sseqid", "count_proteins", "sum_proportion"
-    )
+    found = keyed_mapping.where(F.array_contains("go_terms", go)).groupBy("cluster_key").agg(F.count("*").alias("n"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")
+    return keyed_abundance.join(found, "cluster_key").select(
+        "sample_id", "sseqid", "count_proteins", "sum_proportion", copies
+    ).drop("copy")
 
 
 def search_batch(
@@ -137,15 +136,14 @@ def matching_clusters(id_mapping: DataFrame, lineage_rows: DataFrame, requests:
     return matched.select("go", "taxon", F.col("uniref90").alias("sseqid")).distinct()
 
 
-def answer_overview(
-    abundance: DataFrame, id_mapping: DataFrame, lineage_rows: DataFrame, requests: DataFrame
-) -> DataFrame:
+def answer_overview(abundance: DataFrame, matched: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request: clusters and samples found, total weight and the largest sample's.
 
-    Questions are answered once, whoever asks them; one without a match gets zeros.
+    ``matched`` has ``go, taxon, sseqid`` as from ``matching_clusters``. Questions are answered
+    once, whoever asks them; one without a match gets zeros.
     """
     question = ["go", "taxon"]
-    found = matching_clusters(id_mapping, lineage_rows, requests).join(abundance, "sseqid")
+    found = matched.join(abundance, "sseqid")
     clusters = found.groupBy(*question, "sseqid").agg(F.lit(1).alias("one")).groupBy(*question).agg(
         F.count("*").alias("n_clusters")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaprot.operators.annotation import taxon_lineages
+from metaprot.operators.ranking import ordered_positions
 
 
 def shared_start(low: str, high: str) -> Column:
@@ -48,3 +49,24 @@ def reads_per_taxon(kept_hits: DataFrame, id_mapping: DataFrame, lineage_rows: D
     )
     whole = F.sum("n_reads").over(Window.partitionBy("sample_id"))
     return counts.withColumn("fraction", F.col("n_reads") / whole)
+
+
+def taxon_places(lineage_rows: DataFrame) -> DataFrame:
+    """``ncbi_taxon, lineage, place``: taxa numbered so that those below a common ancestor are neighbours."""
+    return ordered_positions(taxon_lineages(lineage_rows), [], [F.col("lineage"), F.col("ncbi_taxon")], "place")
+
+
+def taxon_ranges(places: DataFrame) -> DataFrame:
+    """``taxon, first, last``: the places of all taxa that have ``taxon`` in their lineage.
+
+    That is one range for each taxon of a proper tree, and several for one that is found
+    under different parents. A range begins where a lineage has a taxon that the lineage
+    before it lacks, and ends likewise, so no task has to see all taxa below the root.
+    """
+    def edges(step: int, name: str) -> DataFrame:
+        beside = places.select((F.col("place") + step).alias("place"), F.col("lineage").alias("beside"))
+        only_here = F.array_except("lineage", F.coalesce("beside", F.array().cast("array<bigint>")))
+        edge = places.join(beside, "place", "left").select(F.explode(only_here).alias("taxon"), F.col("place").alias(name))
+        return edge.withColumn("nth", F.row_number().over(Window.partitionBy("taxon").orderBy(name)))
+
+    return edges(1, "first").join(edges(-1, "last"), ["taxon", "nth"]).drop("nth")

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from metaprot.operators.annotation import explode_go_terms, prepare_mapping, taxon_lineages
 from metaprot.operators.search import (
-    answer_overview,
     encode_mapping_keys,
     sample_go_profile as go_profile,
     sample_taxon_profile as taxon_profile,
     search_batch,
     search_by_go as go_search,
     search_by_go_and_taxon,
-    search_by_go_keyed as keyed_search,
     search_by_uniref50 as uniref50_search,
 )
 from metaprot.operators.taxonomy import reads_per_taxon
@@ -32,12 +30,11 @@ from metaprot.plans.sample_jobs import (
     SAMPLE_ABUNDANCE_SQL,
     kept_hits,
     sample_abundance_build,
-    sample_abundance_table,
-    searchable,
-    serving_table,
 )
-from metaprot.sources.sinks import stored
-from metaprot.sources.tables import read_table
+from metaprot.plans.search_database import SearchDatabase
+from metaprot.session import lasting_folder, run_folder
+from metaprot.sources.sinks import export_result, stored
+from metaprot.sources.tables import read_table, tables_version
 
 
 def taxon_lineages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,16 +172,26 @@ FROM (
 """
 
 
+def search_database(spark: SparkSession, tables_dir: str) -> SearchDatabase:
+    """The lasting search database of these tables; it is built the first time."""
+    tables = ("sample_hits", "sample_files", "id_mapping", "taxon_lineage")
+    database = SearchDatabase(spark, lasting_folder(spark, "search-database", tables_version(spark, tables_dir, *tables)))
+    if database.state() is None:
+        database.update(
+            sample_abundance_build(spark, tables_dir),
+            read_table(spark, tables_dir, "id_mapping"),
+            read_table(spark, tables_dir, "taxon_lineage"),
+        )
+    return database
+
+
 def search_by_go_keyed(
-    spark: SparkSession, tables_dir: str, go: str | None = None, abundance: DataFrame | None = None
+    spark: SparkSession, tables_dir: str, go: str | None = None, database: SearchDatabase | None = None
 ) -> DataFrame:
     """Keyed GO search: an abundance row repeats once per matching accession."""
     if go is None:
         go, _ = _request_params(spark, tables_dir, False)
-    _, keyed_mapping, keyed_abundance, cluster_keys = encode_mapping_keys(
-        read_table(spark, tables_dir, "id_mapping"), abundance or sample_abundance_build(spark, tables_dir)
-    )
-    return keyed_search(keyed_abundance, keyed_mapping, cluster_keys, go)
+    return (database or search_database(spark, tables_dir)).search_by_go(go)
 
 
 def search_by_go_keyed_sql(go: str) -> str:
@@ -241,13 +248,19 @@ SEARCH_BY_UNIREF50_SQL = search_by_uniref50_sql(TOP_UNIREF50_SQL)
 
 
 def search_service_batch(spark: SparkSession, tables_dir: str, abundance: DataFrame | None = None) -> DataFrame:
-    """Answer all stored search requests against all samples' abundance."""
-    return search_batch(
+    """Answer all stored search requests against all samples' abundance and export the answers.
+
+    They are written as tab-separated text with a header, and returned from their Parquet copy.
+    """
+    answers = search_batch(
         abundance or sample_abundance_build(spark, tables_dir),
         read_table(spark, tables_dir, "id_mapping"),
         read_table(spark, tables_dir, "taxon_lineage"),
         read_table(spark, tables_dir, "search_requests"),
     )
+    answers = stored(answers, "search-answers")
+    export_result(answers, run_folder(spark, "search-answers-text"), "tsv")
+    return answers
 
 
 SEARCH_SERVICE_BATCH_SQL = f"""
@@ -302,13 +315,7 @@ GROUP BY a.sample_id, ct.taxon
 
 def stored_abundance_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the search database once and answer every request from it, one overview row each."""
-    serving = serving_table(sample_abundance_table(spark, tables_dir)).repartitionByRange("sseqid")
-    abundance = stored(serving.sortWithinPartitions("sseqid"), "search-abundance")
-    mapping = stored(read_table(spark, tables_dir, "id_mapping").select("uniprotkb_ac", "uniref90", "ncbi_taxon", "go"), "search-mapping")
-    lineage_rows = stored(read_table(spark, tables_dir, "taxon_lineage"), "search-lineages")
-    return answer_overview(
-        searchable(abundance), mapping, lineage_rows, read_table(spark, tables_dir, "search_requests")
-    )
+    return search_database(spark, tables_dir).answer(read_table(spark, tables_dir, "search_requests"))
 
 
 STORED_ABUNDANCE_SEARCH_SQL = f"""

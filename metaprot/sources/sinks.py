@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,27 @@ def stored(df: DataFrame, name: str, partition_cols: Sequence[str] = (), sort_by
     return read_partitioned(df.sparkSession, path, df.schema).select(*df.columns)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` in ``buckets`` files by a hash of ``key``, each sorted by it."""
+    table = f"bucketed_{uuid4().hex}"
+    laid_out = df.repartition(buckets, key).write.format("parquet").option("compression", "zstd").option("path", path)
+    laid_out.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    df.sparkSession.sql(f"DROP TABLE {table}")  # the catalog's entry; the files stay
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """What ``write_bucketed`` has written: joins and sums by ``key`` don't shuffle it.
+
+    Spark knows about buckets from its catalog only, so the files get an entry of their own.
+    """
+    table = f"bucketed_{sha256(path.encode()).hexdigest()[:16]}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet"
+        f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(table)
+
+
 def export_result(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
     """Write a query result as Parquet or as tab-separated text with a header; text joins lists by commas."""
     out = df.coalesce(1) if single_file else df

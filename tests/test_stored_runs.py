@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from metaprot.operators.matching import detect_by_markers
-from metaprot.operators.search import answer_overview
+from metaprot.operators.search import answer_overview, matching_clusters
 from metaprot.operators.taxonomy import reads_per_taxon
 from metaprot.plans import comparison_jobs as cj
 from metaprot.plans import isolate_jobs as ij
@@ -70,7 +70,7 @@ def test_every_request_gets_one_answer(spark, dimensions):
         [(1, "GO:1", None), (2, "GO:1", None), (3, "GO:1", 11), (4, "GO:9", None), (5, "GO:2", 12)],
         "request_id long, go string, taxon long",
     )
-    got = {r[0]: tuple(r[3:]) for r in answer_overview(abundance, *dimensions, requests).collect()}
+    got = {r[0]: tuple(r[3:]) for r in answer_overview(abundance, matching_clusters(*dimensions, requests), requests).collect()}
     assert got == {1: (2, 2, 6.0, 4.0), 2: (2, 2, 6.0, 4.0), 3: (1, 2, 4.5, 4.0), 4: (0, 0, 0.0, 0.0), 5: (0, 0, 0.0, 0.0)}
 
 
