@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaprot.plans.isolate_jobs import IsolateInputs, export_matrices
+from metaprot.plans.isolate_jobs import UNIREF50_MATRIX_SQL, IsolateInputs, export_matrices, uniref50_matrix
 from metaprot.session import run_folder
-from metaprot.sources.sinks import export_result
+from metaprot.sources.sinks import export_result, stored
 from metaprot.sources.tables import read_table
+from metaprot.sources.wide_matrix import read_wide, write_wide
 from metaprot.streaming.abundance_stream import start_abundance_stream, streamed_abundance
 
 SUMMARY_DISTRIBUTIONS = ("cluster", "go", "uniref50")
@@ -60,6 +61,27 @@ def isolate_summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest
 
 
+def uniref50_matrix_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the isolate-by-UniRef50 matrices as wide tables; what each row holds, as read back."""
+    path = run_folder(spark, "uniref50-matrices")
+    write_wide(stored(uniref50_matrix(spark, tables_dir), "uniref50-cells"), path, "uniref50")
+    columns, cells = read_wide(spark, path, "uniref50")
+    rows = cells.groupBy("type", "isolate").agg(
+        F.count("*").alias("n_filled"), F.sum("value").alias("total"), F.max("value").alias("max_value")
+    )
+    return rows.join(columns.groupBy("type").agg(F.count("*").alias("n_columns")), "type").select(
+        "type", "isolate", "n_columns", "n_filled", "total", "max_value"
+    )
+
+
+UNIREF50_MATRIX_EXPORT_SQL = f"""
+WITH cells AS ({UNIREF50_MATRIX_SQL})
+SELECT type, isolate, any_value(n_columns) AS n_columns, count(*) AS n_filled, sum(value) AS total, max(value) AS max_value
+FROM cells JOIN (SELECT type, count(DISTINCT uniref50) AS n_columns FROM cells GROUP BY type) USING (type)
+GROUP BY type, isolate
+"""
+
+
 def sample_abundance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the sample hit files into per-sample abundance and return the final table."""
     out = run_folder(spark, "abundance-stream")

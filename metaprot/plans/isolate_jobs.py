@@ -77,7 +77,10 @@ class IsolateInputs:
         return dist.dominant_terms(self.go_distribution())
 
     def go_matrix(self) -> DataFrame:
-        return mx.go_matrix(self.go_abundance(), self.dominant())
+        """The matrix and its dominant terms, both from one stored table of weights per isolate and term."""
+        weights = stored(self.go_abundance(), "isolate-go-abundance")
+        totals = dist.type_columns_long(tot.side_by_side(weights, "go"), "go")
+        return mx.go_matrix(weights, dist.dominant_terms(dist.distribution(totals, "go")))
 
 
 def isolate_hits_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
