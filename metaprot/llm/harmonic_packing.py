@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,10 +50,10 @@ def token_pieces(
         import pyarrow as pa
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i in range(0, len(texts), 500):
+            encoded = encode(batch.column("text").to_pylist())
+            for i in range(0, batch.num_rows, 500):
                 at, starts, lengths, shares, totals, pieces = [], [], [], [], [], []
-                for row, ids in enumerate(encode(texts[i : i + 500]), i):
+                for row, ids in enumerate(islice(encoded, 500), i):
                     ids += end
                     start = 0
                     for length, share in cut_lengths(len(ids) // 4, capacity):

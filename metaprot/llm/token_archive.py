@@ -61,16 +61,15 @@ def write_archive(
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            batch_ids, batch_texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for i in range(0, len(batch_texts), 500):
-                for doc_id, ids in zip(batch_ids[i : i + 500], encode(batch_texts[i : i + 500])):
-                    doc_ids.append(doc_id)
-                    texts.append(ids + end)
-                    held += len(ids) // 4 + 1
-                    if held >= segment_ids:
-                        yield close()
-                        number += 1
-                        doc_ids, texts, held = [], [], 0
+            encoded = encode(batch.column("text").to_pylist())
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                doc_ids.append(doc_id)
+                texts.append(ids + end)
+                held += len(ids) // 4 + 1
+                if held >= segment_ids:
+                    yield close()
+                    number += 1
+                    doc_ids, texts, held = [], [], 0
         if texts:
             yield close()
 
