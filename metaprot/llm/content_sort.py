@@ -104,4 +104,4 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all columns of ``docs``."""
-    return keep_rows(docs, copy_groups(docs).select("row_key", "kept"))
+    return keep_rows(docs, copy_groups(docs).select("doc_id", "row_key", "kept"))

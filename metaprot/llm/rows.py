@@ -14,22 +14,23 @@ SPACES = r"[\x20\x09-\x0D]"
 
 
 def row_key() -> Column:
-    """Names a row by its id and text; rows alike in both share it."""
+    """A hash of a row's id and text. With the id beside it, it names the row; rows alike in both share it."""
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, with all their columns.
 
-    ``decisions`` has a ``row_key`` and ``kept`` for every row. Of rows that share a key,
-    one stays if any of them was kept.
+    ``decisions`` has ``doc_id``, ``row_key`` and ``kept`` for every row. Of rows alike in id and
+    text, one stays if any of them was kept.
     """
-    keys = decisions.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
-    once = rows.join(keys.where("not kept or n > 1").select("row_key"), "row_key", "left_anti")
-    repeated = keys.where("kept and n > 1").select("row_key")
+    name = lambda key: F.struct("doc_id", key.alias("row_key")).alias("row")  # null ids are equal in a struct
+    keys = decisions.groupBy(name(F.col("row_key"))).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    rows = docs.select(F.struct("*").alias("doc"), name(row_key()))
+    once = rows.join(keys.where("not kept or n > 1").select("row"), "row", "left_anti")
+    repeated = keys.where("kept and n > 1").select("row")
     if repeated.limit(1).count():
-        once = once.unionByName(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+        once = once.unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
     return once.select("doc.*")
 
 

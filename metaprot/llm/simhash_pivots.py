@@ -147,10 +147,10 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("lead.doc_id").alias("component_id"),
         "row_key",
-        (F.col("lead.row_key") == F.col("row_key")).alias("first"),
+        (F.col("lead.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("lead.row_key") == F.col("row_key"))).alias("first"),
     )
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each group of linked documents, with all columns of ``docs``."""
-    return keep_rows(docs, near_copies(docs, words).select("row_key", F.col("first").alias("kept")))
+    return keep_rows(docs, near_copies(docs, words).select("doc_id", "row_key", F.col("first").alias("kept")))
