@@ -21,7 +21,8 @@ def shared_start(low: str, high: str) -> Column:
     return F.slice(low, F.lit(1), length.cast("int"))
 
 
-def _common_lineage(rows: DataFrame, *keys: str) -> DataFrame:
+def common_lineage(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the lineage that all its rows share; empty or null without one."""
     ends = rows.groupBy(*keys).agg(F.min("lineage").alias("low"), F.max("lineage").alias("high"))
     return ends.select(*keys, shared_start("low", "high").alias("lineage"))
 
@@ -29,7 +30,12 @@ def _common_lineage(rows: DataFrame, *keys: str) -> DataFrame:
 def cluster_lineages(id_mapping: DataFrame, lineage_rows: DataFrame) -> DataFrame:
     """Per cluster, the lineage that all its accessions' known taxa share (may be empty)."""
     taxa = id_mapping.select(F.col("uniref90").alias("sseqid"), "ncbi_taxon").distinct()
-    return _common_lineage(taxa.join(taxon_lineages(lineage_rows), "ncbi_taxon"), "sseqid")
+    return common_lineage(taxa.join(taxon_lineages(lineage_rows), "ncbi_taxon"), "sseqid")
+
+
+def lowest_taxon() -> Column:
+    """The last taxon of ``lineage``, or 0 for none."""
+    return F.coalesce(F.try_element_at("lineage", F.lit(-1)), F.lit(0))
 
 
 def reads_per_taxon(kept_hits: DataFrame, id_mapping: DataFrame, lineage_rows: DataFrame) -> DataFrame:
@@ -41,10 +47,9 @@ def reads_per_taxon(kept_hits: DataFrame, id_mapping: DataFrame, lineage_rows: D
     """
     hits = kept_hits.select("sample_id", "qseqid", "sseqid")
     found = hits.join(cluster_lineages(id_mapping, lineage_rows), "sseqid", "left")
-    taxon = F.coalesce(F.try_element_at("lineage", F.lit(-1)), F.lit(0)).alias("taxon")
     counts = (
-        _common_lineage(found, "sample_id", "qseqid")
-        .groupBy("sample_id", taxon)
+        common_lineage(found, "sample_id", "qseqid")
+        .groupBy("sample_id", lowest_taxon().alias("taxon"))
         .agg(F.count("*").alias("n_reads"))
     )
     whole = F.sum("n_reads").over(Window.partitionBy("sample_id"))
