@@ -8,9 +8,11 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from metaprot.llm import repeated_passages
 from metaprot.llm.content_sort import copy_groups, drop_exact_copies
 from metaprot.llm.elias_fano import EliasFano
 from metaprot.llm.harmonic_packing import CAPACITY, cut_lengths, pack_documents
@@ -251,7 +253,9 @@ def test_quality_counts_and_verdicts(spark):
     assert got[3]["n_repeat_words"] == got[3]["n_words"] and got[5]["n_dup_lines"] == 1 and got[5]["n_symbols"] == 6
 
 
-def test_repeated_passages(unique):
+@pytest.mark.parametrize("group", [repeated_passages.GROUP_PIECES, 2])
+def test_repeated_passages(unique, monkeypatch, group):
+    monkeypatch.setattr(repeated_passages, "GROUP_PIECES", group)
     seen, expected = set(), {}
     for i, text in sorted(_pairs(unique)):
         words = text.encode().split()
@@ -266,6 +270,26 @@ def test_repeated_passages(unique):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in rows} == expected
 
 
+@pytest.mark.parametrize("batch", [1, 3, 100])
+def test_subtrees_find_later_windows_however_rows_are_batched(monkeypatch, batch):
+    monkeypatch.setattr(repeated_passages, "BATCH_PIECES", batch)
+    words = [b"%d" % i for i in range(WINDOW + 3)]
+    piece = lambda i, j: b" ".join(words[i : j + WINDOW])
+    rows = [
+        (None, 5, None, 8, 0, 4, 6),  # settled before
+        *[(1, None, piece(i, 3), d, 0, i, 3) for d, i in enumerate([2, 0, 1])],
+        *[(2, 7, None, d, 0, 5, 5) for d in range(7)],
+        (2, 8, None, 3, 0, 6, 6),
+        *[(3, None, b" ".join(words[::-1][:WINDOW]), 4, 0, 9, 9)] * 2,  # rows alike
+    ]
+    names = ["prefix", "label", "words", "at", "row_key", "first", "last"]
+    types = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
+    table = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    found = [r for b in repeated_passages.grow_subtrees(iter(table.to_batches(2))) for r in b.to_pylist()]
+    later = sorted((r["at"], k) for r in found for k in range(r["first"], r["last"] + 1))
+    assert later == sorted([(8, 4), (8, 5), (8, 6), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), *[(d, 5) for d in range(1, 7)]])
+
+
 def test_clauses_weigh_insults_by_what_surrounds_them():
     insult, target, no, said = ("i", 1.0), ("t", 0.0), ("n", 0.0), ("r", 0.0)
     assert clause_weight([no, insult]) < clause_weight([insult]) < clause_weight([target, insult])
