@@ -1,8 +1,13 @@
-"""Toxicity by a weighted finite-state grammar over clauses."""
+"""Toxicity by a weighted finite-state grammar over clauses.
+
+Words become symbols, and small transducers for targets, insults, threats, negation and reported
+speech, composed into one, weigh the matches of each clause.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,7 +43,7 @@ THREATS = (
 #: Clauses end at these marks and at line ends.
 CLAUSE_ENDS = ".!?;:"
 
-#: What a transducer does to the weight of the next insult or threat in the clause, by symbol.
+#: Factors on the weight of an insult or threat.
 TARGETED, NEGATED, REPORTED = 1.5, 0.4, 0.5
 #: Weight of words that no labelled text confirms: they pass 0.5 with a target only, since clean texts have them too.
 UNCONFIRMED = 0.5
@@ -54,30 +59,71 @@ MIN_TOXIC_SHARE = 0.99
 MIN_EVIDENCE = 16.0
 
 
-def clause_weight(symbols: list[tuple[str, float]]) -> float:
-    """Run one clause, as ``(symbol, weight)`` pairs, through the composed transducers.
+#: A transducer: from a state and a symbol to the next state, the symbol written (or none) and a
+#: factor on its weight. It starts in state "". Symbols without an entry are copied, state unchanged.
+Transducer = dict[tuple, tuple]
+
+# Symbols read: i insult, h threat, n negation, r reported speech; t target, s one that can only be a
+# subject, o one that may be an object before the verb. Symbols between the transducers: i+ insult with a
+# target, hs threat beside a subject, h+ threat with its object, m match.
+
+#: Targets after a match. This one reads the clause from its end.
+TARGETS_AFTER: Transducer = {
+    ("", "s"): ("s", "s", 1), ("", "t"): ("t", "t", 1), ("", "o"): ("t", "o", 1),
+    ("s", "t"): ("t", "t", 1), ("s", "o"): ("t", "o", 1),
+    ("s", "i"): ("s", "i+", 1), ("t", "i"): ("t", "i+", 1),
+    ("s", "h"): ("s", "hs", 1), ("t", "h"): ("t", "h+", 1),
+}
+#: Targets before a match. The object of "burn them" follows, but "dich" may come first.
+TARGETS_BEFORE: Transducer = {
+    ("", "s"): ("s", None, 1), ("", "t"): ("s", None, 1), ("", "o"): ("o", None, 1), ("s", "o"): ("o", None, 1),
+    ("s", "i"): ("s", "i+", 1), ("o", "i"): ("o", "i+", 1),
+    ("s", "h"): ("s", "hs", 1), ("o", "h"): ("o", "h+", 1), ("o", "hs"): ("o", "h+", 1),
+}
+#: Insults count with or without a target.
+INSULT: Transducer = {("", "i"): ("", "m", 1), ("", "i+"): ("", "m", TARGETED)}
+#: Threats need a target, and it only adds to their weight as their object: "burn them", not "they burn wood".
+THREAT: Transducer = {("", "h"): ("", None, 1), ("", "hs"): ("", "m", 1), ("", "h+"): ("", "m", TARGETED)}
+#: Negation holds for the next match.
+NEGATION: Transducer = {("", "n"): ("n", None, 1), ("n", "m"): ("", "m", NEGATED)}
+#: Reported speech holds for the rest of the clause.
+REPORT: Transducer = {("", "r"): ("r", None, 1), ("r", "m"): ("r", "m", REPORTED)}
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does with what ``first`` writes."""
+    symbols = {symbol for _, symbol in [*first, *second]}
+    composed, names, waiting = {}, {("", ""): ""}, [("", "")]
+    while waiting:
+        a, b = state = waiting.pop()
+        for symbol in symbols:
+            next_a, between, factor = first.get((a, symbol), (a, symbol, 1))
+            next_b, written, more = second.get((b, between), (b, between, 1)) if between else (b, None, 1)
+            if (next_a, next_b) not in names:
+                names[next_a, next_b] = (next_a, next_b)
+                waiting.append((next_a, next_b))
+            composed[names[state], symbol] = names[next_a, next_b], written, factor * more
+    return composed
+
+
+GRAMMAR = reduce(compose, [TARGETS_BEFORE, INSULT, THREAT, NEGATION, REPORT])
+
+
+def transduce(machine: Transducer, symbols: Iterable[tuple[str, float]]) -> Iterator[tuple[str, float]]:
+    """Run ``(symbol, weight)`` pairs through a transducer."""
+    state = ""
+    for symbol, weight in symbols:
+        state, written, factor = machine.get((state, symbol), (state, symbol, 1))
+        if written:
+            yield written, weight * factor
 
-    Symbols: ``i`` insult, ``h`` threat, ``t`` target, ``n`` negation, ``r`` reported speech.
-    Targets are ``s`` if they can only be a subject and ``o`` if they may be an object before
-    the verb. The state is what has been read: negation holds for the next match, a target and
-    reported speech for the whole clause. Insults without a target count once; threats need
-    one, and it only adds to their weight as their object ("burn them", not "they burn wood").
-    """
-    targeted = any(s in "tso" for s, _ in symbols)
-    first_object = next((i for i, (s, _) in enumerate(symbols) if s == "o"), len(symbols))
-    last_object = max((i for i, (s, _) in enumerate(symbols) if s in "to"), default=-1)
-    reported = negated = False
-    total = 0.0
-    for i, (symbol, weight) in enumerate(symbols):
-        if symbol == "n":
-            negated = True
-        elif symbol == "r":
-            reported = True
-        elif symbol == "i" or symbol == "h" and targeted:
-            aimed = targeted if symbol == "i" else first_object < i or i < last_object
-            total += weight * (TARGETED if aimed else 1) * (NEGATED if negated else 1) * (REPORTED if reported else 1)
-            negated = False
-    return total
+
+def clause_weight(symbols: list[tuple[str, float]]) -> float:
+    """The summed weight of the insults and threats in one clause, given as ``(symbol, weight)`` pairs."""
+    if not any(symbol in "ih" for symbol, _ in symbols):
+        return 0.0
+    marked = [*transduce(TARGETS_AFTER, reversed(symbols))]
+    return sum(weight for _, weight in transduce(GRAMMAR, reversed(marked)))
 
 
 def _stems(length: int) -> Column:

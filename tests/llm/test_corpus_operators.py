@@ -23,7 +23,7 @@ from metaprot.llm.sharding import assign_shards
 from metaprot.llm.simhash_pivots import drop_near_copies, fingerprint, near_copies, near_links
 from metaprot.llm.source_mix import leaf_budgets, mix_sources
 from metaprot.llm.token_archive import read_archive, write_archive
-from metaprot.llm.toxicity import clause_weight, learn_insults, toxicity_score
+from metaprot.llm.toxicity import NEGATED, REPORTED, TARGETED, clause_weight, learn_insults, toxicity_score
 from metaprot.llm.word_tokens import vocabulary_path, word_encoder
 
 # The operators' own column names appear in the input as well, to show that they don't clash.
@@ -297,6 +297,16 @@ def test_clauses_weigh_insults_by_what_surrounds_them():
     assert clause_weight([("h", 1.0)]) == 0 < clause_weight([("h", 1.0), target])
 
 
+@pytest.mark.parametrize("clause, factors", [
+    ("i", [1]), ("ti", [TARGETED]), ("is", [TARGETED]), ("ni", [NEGATED]), ("in", [1]), ("ri", [REPORTED]), ("ir", [1]),
+    ("nii", [NEGATED, 1]), ("rii", [REPORTED, REPORTED]), ("rnti", [REPORTED * NEGATED * TARGETED]),
+    ("h", []), ("th", [1]), ("ht", [TARGETED]), ("hs", [1]), ("oh", [TARGETED]), ("sho", [TARGETED]), ("nhi", [NEGATED]),
+    ("nhti", [NEGATED * TARGETED, TARGETED]), ("tnr", []), ("", []),
+])
+def test_clause_weights_follow_from_the_order_of_symbols(clause, factors):
+    assert clause_weight([(c, 1.0) for c in clause]) == pytest.approx(sum(factors))
+
+
 def test_toxicity_learns_what_marks_toxic_texts(spark):
     rng = Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(3))
