@@ -8,9 +8,10 @@ get them: an edit leaves the first or the second half of the shorter line as it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import TYPE_CHECKING
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,3 +188,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(copy, F.col("line_no")))).alias("copies"),
         F.sort_array(F.collect_set(F.when(~copy & F.col("near"), F.col("line_no")))).alias("near_copies"),
     ).select(F.when(F.col("at") != LAST_ID, F.col("at")).alias("doc_id"), "row_key", "n_lines", "copies", "near_copies")
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without the lines that ``repeated_lines`` finds, with all columns.
+
+    Other lines stay as they are, in their order. Null texts stay null, and a text that only
+    repeats others becomes empty.
+    """
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        def rest(text: str | None, gone: Sequence[int] | None) -> str | None:
+            if gone is None:
+                return text
+            gone = set(gone)
+            return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+        return pd.Series([rest(t, n) for t, n in zip(texts, numbers)], dtype="object")
+
+    name = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("row_key").alias("row_key")).alias("row")
+    found = repeated_lines(docs).select(name, F.concat("copies", "near_copies").alias("gone")).where(F.size("gone") > 0)
+    rows = docs.select(
+        F.struct("*").alias("doc"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key")).alias("row")
+    )
+    return rows.join(found, "row", "left").select(
+        F.col("doc").withField("text", without("doc.text", "gone")).alias("doc")
+    ).select("doc.*")

@@ -13,6 +13,7 @@ can hold an archive.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,3 +118,36 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("null_ids", "first_id", "doc_ids", "bounds", "width", "ids", "before").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids binary"
     )
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The archived documents with one id, as ``doc_id, n_tokens, ids``; no row if there is none.
+
+    Only segments that can hold the id are read. In them, the document and its ids are found
+    by ``select``, without decoding the boundaries of the others.
+    """
+
+    def find(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                doc_ids, bounds, width = EliasFano(row["doc_ids"]), EliasFano(row["bounds"]), row["width"]
+                wanted = doc_id - row["first_id"]
+                i = bisect_left(range(doc_ids.n), wanted, key=doc_ids.select)
+                while i < doc_ids.n and doc_ids.select(i) == wanted:
+                    start, end = (bounds.select(row["null_ids"] + k) for k in (i, i + 1))
+                    ids = np.frombuffer(row["ids"][start * width : end * width], f"<u{width}").astype("<u4")
+                    rows.append({"doc_id": doc_id, "n_tokens": end - start, "ids": ids.tobytes()})
+                    i += 1
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    segments = spark.read.parquet(path).where(F.length("doc_ids") > len(EliasFano.of([]).data))  # some have null ids alone
+    # A document's segment begins with a smaller id, or with its own if the id is repeated or the first.
+    before = segments.where(F.col("first_id") < doc_id).agg(F.max("first_id")).first()[0]
+    return segments.where(F.col("first_id").between(doc_id if before is None else before, doc_id)).select(
+        "null_ids", "first_id", "doc_ids", "bounds", "width", "ids"
+    ).mapInArrow(find, "doc_id long, n_tokens long, ids binary")

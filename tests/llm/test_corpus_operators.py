@@ -16,13 +16,13 @@ from metaprot.llm import repeated_passages
 from metaprot.llm.content_sort import copy_groups, drop_exact_copies
 from metaprot.llm.elias_fano import EliasFano
 from metaprot.llm.harmonic_packing import CAPACITY, cut_lengths, pack_documents
-from metaprot.llm.line_neighbourhood import one_edit_apart, repeated_lines
+from metaprot.llm.line_neighbourhood import drop_repeated_lines, one_edit_apart, repeated_lines
 from metaprot.llm.line_quality import score_lines
 from metaprot.llm.repeated_passages import WINDOW, remove_repeated_passages
 from metaprot.llm.sharding import assign_shards
 from metaprot.llm.simhash_pivots import drop_near_copies, fingerprint, near_copies, near_links
 from metaprot.llm.source_mix import leaf_budgets, mix_sources
-from metaprot.llm.token_archive import read_archive, write_archive
+from metaprot.llm.token_archive import read_archive, read_document, write_archive
 from metaprot.llm.toxicity import NEGATED, REPORTED, TARGETED, clause_weight, learn_insults, toxicity_score
 from metaprot.llm.word_tokens import vocabulary_path, word_encoder
 
@@ -101,6 +101,15 @@ def test_archive_holds_the_tokenizer_s_ids(spark, docs, scratch_dir):
     assert found == sorted((i or -1, ids) for (i, _), ids in zip(_texts(), _true_ids([t or "" for _, t in _texts()])))
 
 
+def test_single_documents_are_found_in_an_archive(spark, docs, scratch_dir):
+    path = scratch_dir + "/single-documents"
+    write_archive(docs, path, segment_ids=200)
+    for wanted in (0, 3, 7, 20, 41, 100, 5000, -1):
+        texts = [t or "" for i, t in _texts() if i == wanted]
+        found = [np.frombuffer(r["ids"], "<u4").tolist() for r in read_document(spark, path, wanted).collect()]
+        assert sorted(found) == sorted(_true_ids(texts))
+
+
 def test_ids_keep_to_the_case_of_special_tokens_and_marked_letters(spark):
     # Invented texts: special tokens in other cases, and capitals with a combining mark.
     texts = ["<|ENDOFTEXT|> a", "x<|EndOfText|>", "<|endoftext|>", "<|StartOfText|>y", "THE The the", "GRÖSSE Größe"]
@@ -231,6 +240,19 @@ def test_repeated_lines(unique):
         assert got.get(i, (0, [], [])) == (n, copies, near)
 
 
+def test_repeated_lines_are_dropped(spark):
+    rows = [
+        (0, "The first line has words.\nMenu\n\nMenu", 1), (1, "Menu\nThe first line had words.\nA new line.\n", 2),
+        (2, None, 3), (3, "", 4), (4, "Menu", 5), (None, "Menu\nlast", 6),
+    ]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string, gone int"))
+    assert kept.columns == ["doc_id", "text", "gone"]
+    assert {r["gone"]: (r["doc_id"], r["text"]) for r in kept.collect()} == {
+        1: (0, "The first line has words.\nMenu\n"), 2: (1, "A new line.\n"),
+        3: (2, None), 4: (3, ""), 5: (4, ""), 6: (None, "last"),
+    }
+
+
 def test_short_lines_repeat_up_to_one_word(spark):
     texts = [
         "Sign up for our free newsletter\nread the full story\nabout us", "Sign up for our newsletter\ncontact us",
