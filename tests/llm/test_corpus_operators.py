@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from metaprot.llm import repeated_passages
@@ -193,6 +194,15 @@ def test_near_links_connect_what_brute_force_connects(spark):
     assert all(root == min(nodes) for root, nodes in got.items())
 
 
+def test_fingerprints_are_majorities_over_shingle_hashes():
+    for text in [t or "" for _, t in _texts()] + ["A b", "a B c", "x y z x y z x", "\x0b\x1c a\u00a0b"]:
+        words = [w for w in re.split(rb"[\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), text.encode())) if w]
+        shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(s, seed=42).intdigest() for s in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert fingerprint(text.encode()) % 2**64 == expected
+
+
 def test_near_copies(docs, unique):
     rows = near_copies(unique).collect()
     prints = {i: fingerprint(t.encode()) % 2**64 for i, t in _pairs(unique)}
