@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metaprot.llm.rows import keep_rows, row_key
+from metaprot.llm.rows import join_groups, keep_rows, row_key
 from metaprot.session import shared_dir
 
 
@@ -97,7 +97,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         F.coalesce("head.run", "run").alias("run"),
     )
     groups = placed.groupBy("part", "run").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return placed.join(groups, ["part", "run"]).select(
+    return join_groups(placed, groups, ["part", "run"], "group_size", runs.count()).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_sha256")).alias("text_sha256"), "row_key"
     )
 

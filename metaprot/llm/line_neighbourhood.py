@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaprot.llm.rows import new_path, row_key
+from metaprot.llm.rows import join_groups, new_path, row_key
+from metaprot.session import shared_dir
 
 if TYPE_CHECKING:
     import numpy as np
@@ -126,6 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     come last; rows alike in id and text count as one document and give one row.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("at"),
         row_key().alias("row_key"),
@@ -138,8 +140,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = spark.read.parquet(path)
     place = F.struct("at", "row_key", "line_no")
 
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"))
-    halves = lines.where("halves is not null").select("digest", F.explode("halves").alias("half"))
+    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    distinct = lines.where("halves is not null").groupBy("digest").agg(F.first("halves").alias("halves"))
+    halves = distinct.select("digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(
         F.min("digest").alias("low"), F.max("digest").alias("high")
     ).where("low < high").select("half")
@@ -181,7 +184,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("digest", "line", "earlier").mapInArrow(verify, "digest binary").distinct()
     )
 
-    judged = lines.join(firsts.join(near.withColumn("near", F.lit(True)), "digest", "left"), "digest")
+    verdicts = firsts.join(near.withColumn("near", F.lit(True)), "digest", "left").checkpoint()
+    judged = join_groups(lines.drop("halves"), verdicts, ["digest"], "n", lines.count())
     copy = place != F.col("first")
     return judged.groupBy("at", "row_key").agg(
         F.size(F.collect_set("line_no")).alias("n_lines"),

@@ -39,6 +39,19 @@ def size_checked(table: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: list[str], size: str, n_rows: int) -> DataFrame:
+    """``rows.join(groups, key)``, where one group may hold a third of all rows.
+
+    ``groups`` has one row for each key, with the number of its rows in ``size``; ``n_rows`` is their
+    sum. Groups larger than an even share of a task are broadcast, so their rows stay where they
+    are. There are fewer such groups than tasks. All other rows are shuffled.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = groups.where(F.col(size) * tasks > n_rows)
+    others = rows.join(F.broadcast(large.select(*key)), key, "left_anti")
+    return others.join(groups, key).unionByName(rows.join(F.broadcast(large), key))
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A fresh path in the folder that all executors share."""
     return f"{shared_dir(spark)}/{name}-{uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaprot.llm.components import connected_components
-from metaprot.llm.rows import keep_rows, row_key
+from metaprot.llm.rows import join_groups, keep_rows, row_key
 from metaprot.session import shared_dir
 
 SHINGLE_WORDS = 3
@@ -134,15 +134,18 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     shared_dir(docs.sparkSession)
     rows = fingerprints(docs, words).checkpoint()
     prints = rows.groupBy(F.col("fingerprint").alias("fp")).agg(
-        F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).alias("least")
+        F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).alias("least"),
+        F.count("*").alias("n"),
     ).checkpoint()
     roots = connected_components(near_links(prints.select("fp")))
     grouped = prints.join(roots, prints.fp == roots.node, "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root")
+        "fp", "least", "n", F.coalesce("root", "fp").alias("root")
     )
-    leads = grouped.groupBy("root").agg(F.min("least").alias("lead"))
-    named = grouped.join(leads, "root").select(F.col("fp").alias("fingerprint"), "lead")
-    return rows.join(named, "fingerprint").select(
+    leads = grouped.groupBy("root").agg(F.min("least").alias("lead"), F.count("*").alias("prints"))
+    named = join_groups(grouped, leads, ["root"], "prints", prints.count()).select(
+        F.col("fp").alias("fingerprint"), "n", "lead"
+    ).checkpoint()
+    return join_groups(rows, named, ["fingerprint"], "n", rows.count()).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("lead.doc_id").alias("component_id"),
