@@ -165,7 +165,8 @@ def answer_overview(abundance: DataFrame, matched: DataFrame, requests: DataFram
 
 def sample_go_profile(abundance: DataFrame, id_mapping: DataFrame) -> DataFrame:
     """Per sample and term: carrying clusters present and their summed weight, each cluster once."""
-    joined = abundance.join(distinct_cluster_terms(id_mapping), "sseqid")
+    # The terms grow with the mapping, far beyond what the size of its compressed files suggests.
+    joined = abundance.join(distinct_cluster_terms(id_mapping).hint("merge"), "sseqid")
     return joined.groupBy("sample_id", "go").agg(
         F.count(F.lit(1)).alias("n_clusters"), F.sum("sum_proportion").alias("sum_proportion")
     )
