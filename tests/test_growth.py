@@ -45,3 +45,13 @@ def test_shares_are_summed_over_keys_that_span_batches():
         for b in range(a + 1, 6):
             both = [min(v, cells[b, k]) for (i, k), v in cells.items() if i == a and (b, k) in cells]
             assert got.get((a, b), (0, 0)) == (len(both), pytest.approx(sum(both)))
+
+
+def test_pair_fanout_sorts_hits_once(spark):
+    hits = spark.createDataFrame(
+        [("s", "r", "c", 10, 9.0), ("s", "r", "c", 10, 5.0), ("s", "r", "d", 10, 9.0)],
+        "sample_id string, qseqid string, sseqid string, length int, bitscore float",
+    )
+    found = build_sample_abundance_pair_fanout(hits, spark.createDataFrame([], "sample_id string, excluded boolean"))
+    assert plan(weight_hits_pair_fanout(hits, ["sample_id"])).count("Sort [") == 1
+    assert {tuple(r) for r in found.collect()} == {("s", "c", 2, pytest.approx(2 / 3)), ("s", "d", 1, pytest.approx(1 / 3))}
