@@ -8,7 +8,6 @@ import pytest
 
 from metaprot.operators import matching, search
 from metaprot.operators.abundance import build_sample_abundance_pair_fanout
-from metaprot.operators.communities import read_classes, reassign_reads
 from metaprot.operators.distances import smaller_shares
 from metaprot.operators.joins import spread_join
 from metaprot.operators.weighting import weight_hits_pair_fanout
@@ -54,4 +53,5 @@ def test_pair_fanout_sorts_hits_once(spark):
     )
     found = build_sample_abundance_pair_fanout(hits, spark.createDataFrame([], "sample_id string, excluded boolean"))
     assert plan(weight_hits_pair_fanout(hits, ["sample_id"])).count("Sort [") == 1
-    assert {tuple(r) for r in found.collect()} == {("s", "c", 2, pytest.approx(2 / 3)), ("s", "d", 1, pytest.approx(1 / 3))}
+    got = {r["sseqid"]: (r["count_proteins"], r["sum_proportion"]) for r in found.collect()}
+    assert got == {"c": (2, pytest.approx(2 / 3)), "d": (1, pytest.approx(1 / 3))}
