@@ -55,3 +55,13 @@ def test_pair_fanout_sorts_hits_once(spark):
     assert plan(weight_hits_pair_fanout(hits, ["sample_id"])).count("Sort [") == 1
     got = {r["sseqid"]: (r["count_proteins"], r["sum_proportion"]) for r in found.collect()}
     assert got == {"c": (2, pytest.approx(2 / 3)), "d": (1, pytest.approx(1 / 3))}
+
+
+def test_first_matches_are_chosen_without_sorting_pairs(spark, abundance):
+    rows = [("reads", "i", "q2", "c1", 1.0), ("reads", "i", "q1", "c2", 1.0), ("reads", "j", "q3", "c2", 1.0)]
+    hits = spark.createDataFrame(rows, "type string, isolate string, qseqid string, sseqid string, proportion double")
+    found = matching.first_match_per_sample(hits, abundance)
+    assert "SortAggregate" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {
+        ("reads", "i", "s1", "q1", "c2", 0.5), ("reads", "i", "s2", "q2", "c1", 2.0), ("reads", "j", "s1", "q3", "c2", 0.5)
+    }
