@@ -65,3 +65,10 @@ def test_first_matches_are_chosen_without_sorting_pairs(spark, abundance):
     assert {tuple(r) for r in found.collect()} == {
         ("reads", "i", "s1", "q1", "c2", 0.5), ("reads", "i", "s2", "q2", "c1", 2.0), ("reads", "j", "s1", "q3", "c2", 0.5)
     }
+
+
+def test_tasks_of_a_join_grow_with_its_output(spark):
+    side = lambda name: spark.range(2000).selectExpr("id % 100 AS k", f"id AS {name}")
+    joined = spread_join(side("a"), side("b"), "k", "b", rows=100)
+    assert joined.count() == 100 * 20 * 20
+    assert joined.rdd.getNumPartitions() >= 100
