@@ -144,7 +144,7 @@ def answer_overview(abundance: DataFrame, matched: DataFrame, requests: DataFram
     """
     question = ["go", "taxon"]
     found = matched.join(abundance, "sseqid")
-    clusters = found.groupBy(*question, "sseqid").agg(F.lit(1).alias("one")).groupBy(*question).agg(
+    clusters = matched.join(abundance.select("sseqid"), "sseqid", "left_semi").groupBy(*question).agg(
         F.count("*").alias("n_clusters")
     )
     samples = found.groupBy(*question, "sample_id").agg(F.sum("sum_proportion").alias("total")).groupBy(*question).agg(

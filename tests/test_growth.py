@@ -57,6 +57,14 @@ def test_pair_fanout_sorts_hits_once(spark):
     assert got == {"c": (2, pytest.approx(2 / 3)), "d": (1, pytest.approx(1 / 3))}
 
 
+def test_clusters_of_a_question_are_counted_without_its_samples(spark, abundance):
+    matched = spark.createDataFrame([("g", None, "c1"), ("g", None, "c9")], "go string, taxon long, sseqid string")
+    asked = spark.createDataFrame([(1, "g", None)], "request_id long, go string, taxon long")
+    overview = search.answer_overview(abundance, matched, asked)
+    assert "LeftSemi" in plan(overview)
+    assert [tuple(r) for r in overview.collect()] == [(1, "g", None, 1, 2, 2.5, 2.0)]
+
+
 def test_first_matches_are_chosen_without_sorting_pairs(spark, abundance):
     rows = [("reads", "i", "q2", "c1", 1.0), ("reads", "i", "q1", "c2", 1.0), ("reads", "j", "q3", "c2", 1.0)]
     hits = spark.createDataFrame(rows, "type string, isolate string, qseqid string, sseqid string, proportion double")
