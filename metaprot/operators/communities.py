@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from metaprot.functions.columns import relative_score
 from metaprot.operators.annotation import distinct_cluster_terms
 from metaprot.operators.taxonomy import cluster_lineages, common_lineage, lowest_taxon
-from metaprot.session import shared_dir
+from metaprot.session import run_folder
+from metaprot.sources.sinks import read_bucketed, stored, write_bucketed
 
 #: Factors that are multiplied one by one before Stirling's series takes over.
 EXACT_FACTORS = 256
@@ -40,19 +41,33 @@ def reassign_reads(classes: DataFrame, rounds: int) -> DataFrame:
     """Abundance after giving ambiguous reads to clusters by their weight in the sample, ``rounds`` times.
 
     Returns ``sample_id, sseqid, equal_proportion, sum_proportion``; the former splits reads equally.
+    A cluster's ``own`` reads hit nothing else and stay with it. Only the others are dealt anew: their
+    links to clusters are stored by cluster, so a round moves numbers for each link and no table again.
     """
-    shared_dir(classes.sparkSession)
+    spark = classes.sparkSession
     cluster = ["sample_id", "sseqid"]
-    equal = classes.groupBy(*cluster).agg(F.sum(F.col("reads") * F.col("share")).alias("weight")).checkpoint()
-    weights = equal
+    own = F.col("share") == 1
+    known = classes.dropna(subset=cluster)
+    clusters = stored(known.groupBy(*cluster).agg(
+        F.sum(F.when(own, F.col("reads")).otherwise(0)).alias("own"),
+        F.sum(F.when(own, 0.0).otherwise(F.col("reads") * F.col("share"))).alias("shared"),
+    ).withColumn("cluster", F.monotonically_increasing_id()), "sample-clusters")
+
+    path, buckets = run_folder(spark, "read-links"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_bucketed(
+        known.where(~own).join(clusters, cluster).select("cluster", "class", "reads", "n", "own"), path, "cluster", buckets
+    )
+    links = read_bucketed(spark, path, "cluster long, class long, reads long, n long, own long", "cluster", buckets)
+    given = clusters.select("cluster", F.col("shared").alias("given"))
     for _ in range(rounds):
-        pull = F.col("n") * F.col("weight")
-        part = F.try_divide(pull, F.sum(pull).over(Window.partitionBy("sample_id", "class")))
-        weights = classes.join(weights, cluster).select(*cluster, (F.col("reads") * part).alias("given")).groupBy(*cluster).agg(
-            F.sum("given").alias("weight")
-        ).checkpoint()
-    return equal.withColumnRenamed("weight", "equal_proportion").join(weights, cluster).select(
-        *cluster, "equal_proportion", F.col("weight").alias("sum_proportion")
+        pulls = links.join(given, "cluster").select(
+            "class", "cluster", "reads", (F.col("n") * (F.col("own") + F.col("given"))).alias("pull")
+        )
+        part = F.col("pull") / F.sum("pull").over(Window.partitionBy("class"))
+        given = pulls.select("cluster", (F.col("reads") * part).alias("part")).groupBy("cluster").agg(F.sum("part").alias("given"))
+    return clusters.join(given, "cluster", "left").select(
+        *cluster, (F.col("own") + F.col("shared")).alias("equal_proportion"),
+        (F.col("own") + F.coalesce("given", F.lit(0.0))).alias("sum_proportion"),
     )
 
 

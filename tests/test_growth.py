@@ -8,6 +8,7 @@ import pytest
 
 from metaprot.operators import matching, search
 from metaprot.operators.abundance import build_sample_abundance_pair_fanout
+from metaprot.operators.communities import read_classes, reassign_reads
 from metaprot.operators.distances import smaller_shares
 from metaprot.operators.joins import spread_join
 from metaprot.operators.weighting import weight_hits_pair_fanout
@@ -80,3 +81,20 @@ def test_tasks_of_a_join_grow_with_its_output(spark):
     joined = spread_join(side("a"), side("b"), "k", "b", rows=100)
     assert joined.count() == 100 * 20 * 20
     assert joined.rdd.getNumPartitions() >= 100
+
+
+def test_a_round_of_reassigning_moves_each_link_once_by_class_and_once_by_cluster(spark):
+    hits = [("S", "a", "X"), ("S", "b", "X"), ("S", "b", "Y"), ("S", "c", "Y"), ("S", "c", "Z"), ("T", "a", "Z")]
+    classes = read_classes(spark.createDataFrame(hits, "sample_id string, qseqid string, sseqid string"), ["sample_id"]).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
+    try:
+        two, three = (reassign_reads(classes, rounds) for rounds in (2, 3))
+        assert plan(three).count("Exchange ") - plan(two).count("Exchange ") == 2
+        got = {(r["sample_id"], r["sseqid"]): r["sum_proportion"] for r in two.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    x, y, z = 1.5, 1.0, 0.5
+    for _ in range(2):
+        x, y, z = 1 + x / (x + y), y / (x + y) + y / (y + z), z / (y + z)
+    assert got == {("S", "X"): pytest.approx(x), ("S", "Y"): pytest.approx(y), ("S", "Z"): pytest.approx(z), ("T", "Z"): 1.0}
